@@ -56,8 +56,13 @@ _SUM_TYPE = "decimal(38,12)"
 
 
 def vocabulary(lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
-    """One row per lower-case key: its ``valence`` (or null) and rule ``role`` (or null)."""
-    lex = lexicon.select(F.lower("token").alias("key"), F.col("valence").cast("double"))
+    """One row per key: its ``valence`` (or null) and rule ``role`` (or null).
+
+    Lexicon tokens are keys exactly as stored. Tokens are looked up in lower
+    case, so an entry holding capitals (an emoticon such as ``o_O``) can never
+    be matched; that is the model's documented behaviour, kept on purpose.
+    """
+    lex = lexicon.select(F.col("token").alias("key"), F.col("valence").cast("double"))
     lex = lex.groupBy("key").agg(F.first("valence").alias("valence"))
     mods = modifiers.select(F.lower("word").alias("key"), "role")
     mods = mods.groupBy("key").agg(F.first("role").alias("role"))
