@@ -13,12 +13,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidings.operators import approx as apx
 from tidings.operators import categories as cat
 from tidings.operators import cleaning as cln
+from tidings.operators import selections as sel
 from tidings.operators import sentiment as snt
 from tidings.operators import terms as trm
 from tidings.operators import trends as trd
+from tidings.operators import versions as ver
+from tidings.operators import wire as wr
+from tidings.plans import adhoc, etl
+from tidings.plans import dashboard as dash
+from tidings.plans import incremental as inc
+from tidings.session import fresh_work_dir
 from tidings.sources import tables as tb
+from tidings.sources.sinks import ParquetTarget
+from tidings.streaming import wire_ingest as stream
 
 # ---------------------------------------------------------------- cleaning
 
@@ -238,3 +248,208 @@ def top_terms_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Word-cloud terms of each publication year, computed within the year."""
     rows = _selected(spark, folder).withColumn("year", F.year("publish_date"))
     return trm.term_stats(rows, tb.stop_words(spark, folder), ["year"]).top_terms(200)
+
+
+# ---------------------------------------------------------------- requests
+
+
+def _requests(spark: SparkSession, folder: str):
+    clean = _clean(spark, folder)
+    counts = cat.category_counts(clean)
+    requests = tb.report_requests(spark, folder)
+    return requests, sel.selected_categories(requests, counts), clean, counts
+
+
+def request_selected_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Each logged selection resolved into its categories, in selection order."""
+    return _requests(spark, folder)[1]
+
+
+def request_category_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each selection's categories ranked by dated article count."""
+    _, selected, _, counts = _requests(spark, folder)
+    return sel.request_category_counts(selected, counts)
+
+
+def request_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Each selection's per-category trend at its grain."""
+    requests, selected, clean, _ = _requests(spark, folder)
+    return sel.request_trend(requests, selected, trd.daily_counts(clean))
+
+
+def request_preview_series(spark: SparkSession, folder: str) -> DataFrame:
+    """The trend of each selection's first category."""
+    requests, selected, clean, _ = _requests(spark, folder)
+    return sel.request_preview_series(requests, selected, trd.daily_counts(clean))
+
+
+def request_busiest_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten busiest days of each selection."""
+    _, selected, clean, _ = _requests(spark, folder)
+    return sel.request_busiest_days(selected, trd.daily_counts(clean), 10)
+
+
+def request_sentiment_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Each selection's per-category sentiment label counts."""
+    _, selected, clean, _ = _requests(spark, folder)
+    return sel.request_sentiment_mix(selected, snt.sentiment_by_category(clean, *_words(spark, folder)))
+
+
+def request_sentiment_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each selection's label totals with three-letter labels."""
+    _, selected, clean, _ = _requests(spark, folder)
+    return sel.request_sentiment_totals(selected, snt.sentiment_by_category(clean, *_words(spark, folder)))
+
+
+def request_top_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Each selection's 200 word-cloud terms over its whole selection."""
+    _, selected, clean, _ = _requests(spark, folder)
+    rows = clean.where(F.col("category").isNotNull())
+    forms = trm.form_counts(rows, tb.stop_words(spark, folder), ["category"])
+    return sel.request_top_terms(selected, forms, 200)
+
+
+# ------------------------------------------------------------- approximate
+
+
+def approx_distinct_headlines(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact rows and estimated distinct headlines per category."""
+    return apx.approx_distinct_headlines(_clean(spark, folder))
+
+
+def approx_sentiment_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of sentiment per category."""
+    return apx.approx_sentiment_quantiles(scored_articles(spark, folder))
+
+
+def approx_frequent_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Lower-cased content words with at least 0.1% of all occurrences."""
+    return apx.frequent_tokens(_selected(spark, folder), tb.stop_words(spark, folder), 0.001)
+
+
+# -------------------------------------------------------------------- wire
+
+
+def wire_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Wire lines that are one JSON object, parsed into article records."""
+    return wr.parse_lines(tb.wire_lines(spark, folder))
+
+
+def wire_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Wire lines that are not one JSON object, verbatim."""
+    return wr.quarantine(tb.wire_lines(spark, folder))
+
+
+def wire_file_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered file: lines, bad lines, resends, records, undated."""
+    return wr.file_summary(tb.wire_lines(spark, folder))
+
+
+def wire_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept dated records that arrived more than 72 hours after their day began."""
+    return wr.late_arrivals(wr.dated_records(tb.wire_lines(spark, folder)))
+
+
+def wire_upsert_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """One current version per article id: archive merged with wire corrections."""
+    return ver.current_versions(tb.articles(spark, folder), wr.kept_records(tb.wire_lines(spark, folder)))
+
+
+def _current_dated(spark: SparkSession, folder: str) -> DataFrame:
+    return wire_upsert_articles(spark, folder).where(F.col("publish_date").isNotNull())
+
+
+def current_category_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Articles per category over current dated versions."""
+    return cat.category_counts(_current_dated(spark, folder))
+
+
+def current_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Articles per (category, day) over current dated versions."""
+    return trd.daily_counts(_current_dated(spark, folder))
+
+
+# ------------------------------------------------------------ publish jobs
+
+
+def etl_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the batch job into a fresh target; return the published sentiment_news."""
+    target = ParquetTarget(fresh_work_dir(spark, "full-refresh"))
+    tables = etl.run_full_refresh(spark, tb.articles(spark, folder), *_words(spark, folder), target)
+    return tables["sentiment_news"]
+
+
+def published_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count of each table the batch job publishes."""
+    target = ParquetTarget(fresh_work_dir(spark, "full-refresh"))
+    tables = etl.run_full_refresh(spark, tb.articles(spark, folder), *_words(spark, folder), target)
+    return etl.row_counts(spark, tables)
+
+
+def sql_over_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Ad hoc SQL over the published tables: a per-category sentiment breakdown."""
+    target = ParquetTarget(fresh_work_dir(spark, "full-refresh"))
+    tables = etl.run_full_refresh(spark, tb.articles(spark, folder), *_words(spark, folder), target)
+    return adhoc.sql_over_tables(spark, tables, adhoc.SENTIMENT_BREAKDOWN_SQL)
+
+
+def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the published article table from archive plus wire corrections."""
+    target = ParquetTarget(fresh_work_dir(spark, "incremental"))
+    result = inc.refresh(spark, tb.articles(spark, folder), wr.kept_records(tb.wire_lines(spark, folder)),
+                         *_words(spark, folder), target)
+    return result.articles
+
+
+def dashboard_report(spark: SparkSession, folder: str, categories=None, grain: str = "monthly") -> DataFrame:
+    """Every dashboard result for one selection, as one long table."""
+    rep = dash.report(_clean(spark, folder), *_words(spark, folder), tb.stop_words(spark, folder),
+                      categories, grain)
+    return dash.long_form(rep)
+
+
+# --------------------------------------------------------------- streaming
+
+_INGESTS: dict = {}
+
+
+def _ingested(spark: SparkSession, folder: str):
+    """Run the wire ingest stream over the folder's feed once per session."""
+    key = (spark.sparkContext.applicationId, folder)
+    if key not in _INGESTS:
+        paths = stream.IngestPaths(fresh_work_dir(spark, "wire-ingest"))
+        lex, mods = _words(spark, folder)
+        stream.run_ingest(spark, stream.read_wire_stream(spark, folder), paths, lex, mods,
+                          tb.stop_words(spark, folder))
+        _INGESTS[key] = paths
+    return _INGESTS[key]
+
+
+def wire_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming ingest: kept, dated, scored wire records."""
+    return stream.records(spark, _ingested(spark, folder))
+
+
+def wire_stream_category_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming per-category counts over the wire feed."""
+    return stream.category_counts(spark, _ingested(spark, folder))
+
+
+def wire_stream_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming per-category daily counts of on-time records."""
+    return stream.daily_counts(spark, _ingested(spark, folder))
+
+
+def wire_stream_sentiment_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming per-category sentiment label counts."""
+    return stream.sentiment_mix(spark, _ingested(spark, folder))
+
+
+def wire_stream_busiest_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming busiest publish days."""
+    return stream.busiest_days(spark, _ingested(spark, folder))
+
+
+def wire_stream_top_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming word-cloud terms of the wire headlines."""
+    return stream.top_terms(spark, _ingested(spark, folder))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidings.schemas import ARTICLE_RECORD
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -21,8 +23,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def articles(spark: SparkSession, folder: str) -> DataFrame:
-    """The article export: one row per exported record, repeats included."""
-    return read_table(spark, folder, "articles")
+    """The article export: one row per exported record, repeats included.
+
+    Read with the declared record schema, so the columns and types are pinned
+    whatever the file carries beyond them.
+    """
+    return spark.read.schema(ARTICLE_RECORD).parquet(table_path(folder, "articles"))
 
 
 def lexicon(spark: SparkSession, folder: str) -> DataFrame:
