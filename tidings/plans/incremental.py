@@ -73,16 +73,18 @@ def refresh(spark: SparkSession, articles: DataFrame, wire_records: DataFrame,
     new = current_scored(articles, wire_records, lexicon, modifiers)
     if _exists(spark, target, ARTICLE_TABLE):
         old = target.read(spark, ARTICLE_TABLE)
-        tally = {r["action"]: r["n"] for r in
+        tally: dict | None = {r["action"]: r["n"] for r in
                  changes(new, old).groupBy("action").agg(F.count(F.lit(1)).alias("n")).collect()}
         stats_ok = _exists(spark, target, "category_stats")
         if not tally and stats_ok:
             return RefreshResult(old, target.read(spark, "category_stats"), 0, 0)
     else:
-        tally = {"insert": None}
+        tally = None
     target.publish(new, ARTICLE_TABLE)
     published = target.read(spark, ARTICLE_TABLE)
     target.publish(cat.category_counts(published), "category_stats")
-    updated = sum(v or 0 for k, v in tally.items() if k in ("insert", "update"))
+    if tally is None:
+        tally = {"insert": published.count()}
+    updated = sum(v for k, v in tally.items() if k in ("insert", "update"))
     return RefreshResult(published, target.read(spark, "category_stats"), updated,
                          tally.get("remove") or 0)
