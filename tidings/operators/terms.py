@@ -39,11 +39,14 @@ from pyspark.sql import functions as F
 
 from tidings.functions.text import word_tokens
 from tidings.operators.lookup import bounded_broadcast
+from tidings.session import ensure_checkpoint_dir
 
 COLLOCATION_THRESHOLD = 30.0
 LOG_FLOOR = 1e-10
 UNIGRAM, PAIR = "w", "p"
 _ONE_GROUP = "_selection"
+# Stop lists up to this size are inlined into the plan as a literal array.
+MAX_INLINE_STOP_WORDS = 5000
 
 
 def _stop_table(stop_words: DataFrame) -> DataFrame:
@@ -74,20 +77,65 @@ def token_rows(rows: DataFrame, stop_words: DataFrame, keys: list | None = None,
                           F.col("s2").isNotNull().alias("next_stop"))
 
 
+def stop_list(stop_words: DataFrame, max_words: int = MAX_INLINE_STOP_WORDS) -> list[str] | None:
+    """The lower-cased stop words as a Python list, or None above ``max_words``.
+
+    A stop list is a short, fixed word list; reading at most ``max_words + 1``
+    rows bounds what reaches the driver.
+    """
+    rows = (stop_words.select(F.lower("word").alias("w")).distinct()
+            .limit(max_words + 1).collect())
+    if len(rows) > max_words:
+        return None
+    return sorted(r["w"] for r in rows if r["w"] is not None)
+
+
+def _inline_forms(rows: DataFrame, keys: list, text_col: str, stops: list[str]) -> DataFrame:
+    """``keys..., f`` with ``f = (kind, form)`` for each non-stop word and allowed pair.
+
+    Each token is zipped with its successor inside the headline's array and
+    exploded once; stop words are flagged with an ``IN`` list that Spark turns
+    into a generated hash-set lookup.
+    """
+    step = rows.select(*keys, word_tokens(text_col).alias("_t"))
+    tail = F.slice("_t", 2, F.greatest(F.size("_t"), F.lit(1)))
+    # explode_outer: a plain explode makes Catalyst infer a non-empty-array
+    # filter that inlines the tokenizer a second time.
+    pairs = (step.select(*keys, F.explode_outer(F.arrays_zip(F.col("_t").alias("token"),
+                                                              tail.alias("next"))).alias("z"))
+             .where(F.col("z").isNotNull())
+             .select(*keys, F.col("z.token").alias("token"), F.col("z.next").alias("next")))
+    is_stop = F.lower("token").isin(stops) if stops else F.lit(False)
+    next_stop = F.lower("next").isin(stops) if stops else F.lit(False)
+    word = F.when(~is_stop, F.struct(F.lit(UNIGRAM).alias("kind"), F.col("token").alias("form")))
+    pair = F.when(F.col("next").isNotNull() & ~is_stop & ~next_stop,
+                  F.struct(F.lit(PAIR).alias("kind"), F.concat_ws(" ", "token", "next").alias("form")))
+    return (pairs.select(*keys, F.explode(F.array(word, pair)).alias("f"))
+            .where(F.col("f").isNotNull()))
+
+
 def form_counts(rows: DataFrame, stop_words: DataFrame, keys: list | None = None,
                 text_col: str = "headline") -> DataFrame:
     """Raw counts of non-stop words and of allowed pairs: ``keys..., kind, form, count``.
 
     ``kind`` is ``w`` for a word and ``p`` for a pair (two tokens joined by one
     space). These counts are additive over any split of the rows.
+
+    With a short stop list (the normal case) each headline's words and pairs
+    are formed inside its token array and exploded once, with no join; a very
+    long stop list is joined as a broadcast table instead.
     """
     keys = keys or []
-    t = token_rows(rows, stop_words, keys, text_col)
-    word = F.when(~F.col("is_stop"), F.struct(F.lit(UNIGRAM).alias("kind"), F.col("token").alias("form")))
-    pair = F.when(F.col("next").isNotNull() & ~F.col("is_stop") & ~F.col("next_stop"),
-                  F.struct(F.lit(PAIR).alias("kind"),
-                           F.concat_ws(" ", "token", "next").alias("form")))
-    forms = t.select(*keys, F.explode(F.filter(F.array(word, pair), lambda x: x.isNotNull())).alias("f"))
+    stops = stop_list(stop_words)
+    if stops is not None:
+        forms = _inline_forms(rows, keys, text_col, stops)
+    else:
+        t = token_rows(rows, stop_words, keys, text_col)
+        word = F.when(~F.col("is_stop"), F.struct(F.lit(UNIGRAM).alias("kind"), F.col("token").alias("form")))
+        pair = F.when(F.col("next").isNotNull() & ~F.col("is_stop") & ~F.col("next_stop"),
+                      F.struct(F.lit(PAIR).alias("kind"),
+                               F.concat_ws(" ", "token", "next").alias("form")))
+        forms = t.select(*keys, F.explode(F.filter(F.array(word, pair), lambda x: x.isNotNull())).alias("f"))
     return (forms.groupBy(*keys, F.col("f.kind").alias("kind"), F.col("f.form").alias("form"))
             .agg(F.count(F.lit(1)).alias("count")))
 
@@ -105,34 +153,41 @@ def content_tokens(token_counts: DataFrame, stop_words: DataFrame) -> DataFrame:
     return token_counts.join(stop, F.lower(token_counts["token"]) == stop["stop"], "left_anti")
 
 
-def merge_forms(counts: DataFrame, keys: list | None = None) -> tuple[DataFrame, DataFrame]:
+def stem_of(form: Column) -> Column:
+    """The merge key of a form: its lower case, minus a plural ``s``."""
+    lc = F.lower(form)
+    return F.when(lc.endswith("s") & ~lc.endswith("ss"),
+                  F.substring(lc, F.lit(1), F.length(lc) - 1)).otherwise(lc)
+
+
+def merge_forms(counts: DataFrame, keys: list | None = None) -> DataFrame:
     """Apply the case and plural merges to ``(keys..., form, count)``.
 
-    Returns ``(terms, standard)``:
-    ``terms``    = ``keys..., term_key, term, count`` one row per merged term;
-    ``standard`` = ``keys..., lc, term_key`` mapping every lower-case form to
-    the key of the term it merged into.
+    Returns ``keys..., stem, term, count``: one row per merged term.
+
+    A plural and its singular share a *stem* (the lower-case form without a
+    final ``s``, unless it ends in ``ss``), and every form of a stem merges
+    into the same term: the singular when it occurs, else the plural. So a
+    term is exactly one (keys, stem) group. The three steps below (does the
+    singular occur; per-spelling totals; best spelling and total) all run on
+    one hash partitioning by (keys, stem): a single shuffle. ``counts`` may
+    hold several rows per form (partial counts); they are summed here.
     """
     keys = keys or []
     lc = F.lower("form")
-    base = counts.select(*keys, "form", lc.alias("lc"), "count")
-    present = base.select(*keys, F.col("lc").alias("singular")).distinct()
-    candidate = F.when(F.col("lc").endswith("s") & ~F.col("lc").endswith("ss"),
-                       F.expr("substring(lc, 1, length(lc) - 1)"))
-    with_cand = base.withColumn("singular", candidate)
-    joined = with_cand.join(present.withColumn("_has", F.lit(True)), [*keys, "singular"], "left")
-    merged = F.col("_has").isNotNull()
-    resolved = joined.select(
-        *keys, "lc", "count",
-        F.when(merged, F.col("singular")).otherwise(F.col("lc")).alias("term_key"),
-        F.when(merged, F.expr("substring(form, 1, length(form) - 1)")).otherwise(F.col("form")).alias("spelling"))
-    by_spelling = (resolved.groupBy(*keys, "term_key", "spelling")
-                   .agg(F.sum("count").alias("n")))
+    base = counts.select(*keys, "form", "count", lc.alias("lc"), stem_of(F.col("form")).alias("stem"))
+    by_stem = Window.partitionBy(*keys, "stem")
+    base = base.withColumn("has_singular", F.max((F.col("lc") == F.col("stem")).cast("int")).over(by_stem))
+    merged = (F.col("lc") != F.col("stem")) & (F.col("has_singular") == 1)
+    spelled = base.select(
+        *keys, "stem", "count", "has_singular",
+        F.when(merged, F.substring("form", F.lit(1), F.length("form") - 1))
+        .otherwise(F.col("form")).alias("spelling"))
+    per_spelling = (spelled.groupBy(*keys, "stem", "spelling")
+                    .agg(F.sum("count").alias("n")))
     best = F.min(F.struct((-F.col("n")).alias("neg"), F.col("spelling").alias("s")))
-    terms = (by_spelling.groupBy(*keys, "term_key")
-             .agg(best["s"].alias("term"), F.sum("n").cast("bigint").alias("count")))
-    standard = resolved.select(*keys, "lc", "term_key").distinct()
-    return terms, standard
+    return (per_spelling.groupBy(*keys, "stem")
+            .agg(best["s"].alias("term"), F.sum("n").cast("bigint").alias("count")))
 
 
 def _ll(k: Column, n: Column, x: Column) -> Column:
@@ -154,7 +209,10 @@ def likelihood_score(c12: Column, c1: Column, c2: Column, n: Column) -> Column:
 class TermStats:
     """All word statistics of one selection (or one selection per key group).
 
-    Built from raw form counts; each attribute is a lazy DataFrame.
+    Built from raw form counts (``keys..., kind, form, count``; several rows per
+    form are allowed); each attribute is a lazy DataFrame except the merged
+    word and pair terms, which are materialised once in the shared checkpoint
+    folder because every statistic reads them.
     """
 
     def __init__(self, forms: DataFrame, keys: list | None = None,
@@ -165,11 +223,18 @@ class TermStats:
         if not self.keys:
             forms = forms.withColumn(_ONE_GROUP, F.lit(0))
         k = self._k = self.keys or [_ONE_GROUP]
-        words = forms.where(F.col("kind") == UNIGRAM).select(*k, "form", "count")
-        pairs = forms.where(F.col("kind") == PAIR).select(*k, "form", "count")
-        self.n_words = words.groupBy(*k).agg(F.sum("count").alias("n_words"))
-        self.word_terms, self.word_standard = merge_forms(words, k)
-        self.pair_terms, _ = merge_forms(pairs, k)
+        ensure_checkpoint_dir(forms.sparkSession)
+        # Words and pairs come from one pass over the rows: keep the form
+        # counts while both merged tables are written, then release them.
+        forms = forms.persist()
+        try:
+            words = forms.where(F.col("kind") == UNIGRAM).select(*k, "form", "count")
+            pairs = forms.where(F.col("kind") == PAIR).select(*k, "form", "count")
+            self.word_terms = merge_forms(words, k).checkpoint(eager=True)
+            self.pair_terms = merge_forms(pairs, k).checkpoint(eager=True)
+        finally:
+            forms.unpersist()
+        self.n_words = self.word_terms.groupBy(*k).agg(F.sum("count").alias("n_words"))
         self.threshold = threshold
 
     def _public(self, df: DataFrame) -> DataFrame:
@@ -182,15 +247,11 @@ class TermStats:
     def _scored_pairs(self) -> DataFrame:
         k = self._k
         parts = F.split(F.col("term"), " ", 2)
-        pairs = self.pair_terms.select(*k, F.col("term"), F.col("count").alias("c12"),
-                                       F.lower(parts[0]).alias("lc1"), F.lower(parts[1]).alias("lc2"))
-        wt = self.word_terms.select(*k, "term_key", F.col("count").alias("wc"))
-        std = self.word_standard.join(wt, [*k, "term_key"])
-        s1 = std.select(*k, F.col("lc").alias("lc1"), F.col("term_key").alias("key1"),
-                        F.col("wc").alias("c1"))
-        s2 = std.select(*k, F.col("lc").alias("lc2"), F.col("term_key").alias("key2"),
-                        F.col("wc").alias("c2"))
-        joined = pairs.join(s1, [*k, "lc1"]).join(s2, [*k, "lc2"]).join(self.n_words, k)
+        pairs = self.pair_terms.select(*k, "term", F.col("count").alias("c12"),
+                                       stem_of(parts[0]).alias("stem1"), stem_of(parts[1]).alias("stem2"))
+        w1 = self.word_terms.select(*k, F.col("stem").alias("stem1"), F.col("count").alias("c1"))
+        w2 = self.word_terms.select(*k, F.col("stem").alias("stem2"), F.col("count").alias("c2"))
+        joined = pairs.join(w1, [*k, "stem1"]).join(w2, [*k, "stem2"]).join(self.n_words, k)
         return joined.withColumn("score", likelihood_score(F.col("c12"), F.col("c1"), F.col("c2"),
                                                            F.col("n_words")))
 
@@ -203,9 +264,9 @@ class TermStats:
     def _terms(self) -> DataFrame:
         k = self._k
         hits = self._scored_pairs().where(F.col("score") > self.threshold)
-        debits = (hits.select(*k, F.explode(F.array("key1", "key2")).alias("term_key"), "c12")
-                  .groupBy(*k, "term_key").agg(F.sum("c12").alias("debit")))
-        words = (self.word_terms.join(debits, [*k, "term_key"], "left")
+        debits = (hits.select(*k, F.explode(F.array("stem1", "stem2")).alias("stem"), "c12")
+                  .groupBy(*k, "stem").agg(F.sum("c12").alias("debit")))
+        words = (self.word_terms.join(debits, [*k, "stem"], "left")
                  .select(*k, "term", (F.col("count") - F.coalesce("debit", F.lit(0))).alias("count")))
         pairs = hits.select(*k, "term", F.col("c12").alias("count"))
         return words.unionByName(pairs).where(F.col("count") > 0)
@@ -219,12 +280,13 @@ class TermStats:
         return rank_terms(self.terms(), self.keys, limit)
 
 
-def rank_terms(terms: DataFrame, keys: list, limit: int) -> DataFrame:
+def rank_terms(terms: DataFrame, keys: list, limit: int, spread: int = 16) -> DataFrame:
     """Rank ``(keys..., term, count)`` by count desc, term asc; keep ``limit`` per group.
 
     Without keys it is a global top-k (partition-local top ``limit`` first).
-    With keys each group's terms are ranked in a window partitioned by the
-    group, over vocabulary-sized rows.
+    With keys the top-k runs in two phases: first within (group, hash bucket of
+    the term), then within the group over at most ``spread * limit`` rows, so
+    one group with a huge vocabulary is not sorted in a single task.
     """
     order = [F.desc("count"), F.asc("term")]
     if not keys:
@@ -234,9 +296,12 @@ def rank_terms(terms: DataFrame, keys: list, limit: int) -> DataFrame:
         first = F.first("count").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
         return ranked.select("rank", "term", F.col("count").cast("bigint").alias("count"),
                              (F.col("count") / first).alias("weight"))
+    bucket = F.pmod(F.xxhash64("term"), F.lit(spread))
+    local = Window.partitionBy(*keys, bucket).orderBy(*order)
+    pre = (terms.withColumn("_r", F.row_number().over(local))
+           .where(F.col("_r") <= limit).drop("_r"))
     w = Window.partitionBy(*keys).orderBy(*order)
-    ranked = (terms.withColumn("rank", F.row_number().over(w))
-              .where(F.col("rank") <= limit))
+    ranked = pre.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= limit)
     top = F.max("count").over(Window.partitionBy(*keys))
     return ranked.select(*keys, "rank", "term", F.col("count").cast("bigint").alias("count"),
                          (F.col("count") / top).alias("weight"))
