@@ -23,6 +23,8 @@ from tidings.operators import trends as trd
 from tidings.operators import versions as ver
 from tidings.operators import wire as wr
 from tidings.plans import adhoc, etl
+from tidings.plans import quarantine as qt
+from tidings.plans import upsert as ups
 from tidings.plans import dashboard as dash
 from tidings.plans import incremental as inc
 from tidings.session import fresh_work_dir
@@ -49,8 +51,14 @@ def clean_articles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def undated_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Records the batch job drops because their date is not a valid day."""
-    return cln.undated_records(tb.articles(spark, folder))
+    """Records the batch job drops because their date is not a valid day.
+
+    They are written to a quarantine table in a fresh folder, which is
+    returned read back.
+    """
+    target = ParquetTarget(fresh_work_dir(spark, "quarantine"))
+    return qt.publish_quarantine(spark, cln.undated_records(tb.articles(spark, folder)),
+                                 target, "undated_records")
 
 
 def duplicate_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -336,8 +344,10 @@ def wire_parse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wire_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Wire lines that are not one JSON object, verbatim."""
-    return wr.quarantine(tb.wire_lines(spark, folder))
+    """Wire lines that are not one JSON object, verbatim, written to a quarantine table."""
+    target = ParquetTarget(fresh_work_dir(spark, "quarantine"))
+    return qt.publish_quarantine(spark, wr.quarantine(tb.wire_lines(spark, folder)),
+                                 target, "wire_quarantine")
 
 
 def wire_file_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -351,12 +361,17 @@ def wire_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wire_upsert_articles(spark: SparkSession, folder: str) -> DataFrame:
-    """One current version per article id: archive merged with wire corrections."""
-    return ver.current_versions(tb.articles(spark, folder), wr.kept_records(tb.wire_lines(spark, folder)))
+    """One current version per article id: archive and wire corrections upserted
+    into an article table in a fresh folder, returned read back."""
+    target = ParquetTarget(fresh_work_dir(spark, "upsert"))
+    return ups.upsert_articles(spark, target, tb.articles(spark, folder),
+                               wr.kept_records(tb.wire_lines(spark, folder)))
 
 
 def _current_dated(spark: SparkSession, folder: str) -> DataFrame:
-    return wire_upsert_articles(spark, folder).where(F.col("publish_date").isNotNull())
+    current = ver.current_versions(tb.articles(spark, folder),
+                                   wr.kept_records(tb.wire_lines(spark, folder)))
+    return current.where(F.col("publish_date").isNotNull())
 
 
 def current_category_counts(spark: SparkSession, folder: str) -> DataFrame:
