@@ -12,6 +12,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidings.functions.labels import short_category
+from tidings.operators.cleaning import DATED_ARTICLES_SQL
+
+# Reference SQL (DuckDB dialect, over a view named ``articles``) for the
+# results below; the tests compare each operator with it.
+
+CATEGORY_COUNTS_SQL = f"""
+SELECT category, count(*)::BIGINT AS "count"
+FROM ({DATED_ARTICLES_SQL})
+WHERE category IS NOT NULL
+GROUP BY category"""
+
+CATEGORY_OPTIONS_SQL = f"""
+SELECT DISTINCT category FROM ({DATED_ARTICLES_SQL}) WHERE category IS NOT NULL"""
+
+TOP_CATEGORIES_SQL = f"""
+SELECT (row_number() OVER (ORDER BY "count" DESC, category))::INT AS rank, category, "count"
+FROM ({CATEGORY_COUNTS_SQL})
+ORDER BY "count" DESC, category
+LIMIT 10"""
+
+CATEGORY_PREVIEW_SQL = f"""
+SELECT rank, category, "count",
+       CASE WHEN length(category) > 8 THEN substr(category, 1, 8) || '..' ELSE category END
+         AS short_label
+FROM ({TOP_CATEGORIES_SQL})
+WHERE rank <= 5"""
 
 
 def category_counts(clean: DataFrame) -> DataFrame:

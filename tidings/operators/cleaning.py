@@ -12,6 +12,42 @@ from pyspark.sql import functions as F
 from tidings.functions.dates import strict_day
 from tidings.schemas import ARTICLE_COLUMNS
 
+# Reference SQL (DuckDB dialect, over a view named ``articles``) for the
+# results below; the tests compare each operator with it.
+
+# The strict day of ``date``: exactly yyyy-MM-dd and a real day (no year 0).
+_SQL_DAY = """CASE WHEN length(date) = 10
+          AND regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+          AND substr(date, 1, 4) <> '0000'
+         THEN try_strptime(date, '%Y-%m-%d')::DATE END"""
+
+RECORD_COUNT_SQL = "SELECT count(*)::BIGINT AS records FROM articles"
+
+PUBLISH_DATE_SQL = f"SELECT article_id, date, {_SQL_DAY} AS publish_date FROM articles"
+
+DATED_ARTICLES_SQL = f"""
+SELECT headline, category, publish_date
+FROM (SELECT headline, category, {_SQL_DAY} AS publish_date FROM articles)
+WHERE publish_date IS NOT NULL"""
+
+UNDATED_RECORDS_SQL = f"""
+SELECT article_id, link, headline, category, short_description, authors, date
+FROM articles WHERE ({_SQL_DAY}) IS NULL"""
+
+DUPLICATE_RECORDS_SQL = """
+SELECT article_id, link, headline, category, short_description, authors, date,
+       count(*)::BIGINT AS copies
+FROM articles
+GROUP BY article_id, link, headline, category, short_description, authors, date
+HAVING count(*) >= 2"""
+
+ARTICLE_VERSIONS_SQL = """
+SELECT article_id, count(*)::BIGINT AS versions, sum(copies)::BIGINT AS records
+FROM (SELECT article_id, count(*) AS copies FROM articles
+      GROUP BY article_id, link, headline, category, short_description, authors, date)
+GROUP BY article_id
+HAVING count(*) >= 2"""
+
 
 def with_publish_date(articles: DataFrame, date_col: str = "date") -> DataFrame:
     """Add ``publish_date``: the strict day of ``date``, or null."""
