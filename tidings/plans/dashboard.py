@@ -36,6 +36,31 @@ class Report:
         return dict(self.__dict__)
 
 
+@dataclass
+class Inputs:
+    """The three published inputs of the dashboard, loaded once per session."""
+    category_stats: DataFrame   # category, count
+    trend: DataFrame            # category, publish_date, count
+    labels: DataFrame           # category, sentiment_label (one row per article)
+
+
+def load_inputs(spark, target, persist: bool = False) -> Inputs:
+    """Load the dashboard inputs from the published tables of ``target``.
+
+    With ``persist`` the three frames are kept in executor memory (spilling to
+    disk) so that many selections reuse them; the caller unpersists them.
+    """
+    scored = target.read(spark, "sentiment_news")
+    inputs = Inputs(
+        category_stats=target.read(spark, "category_stats").select("category", "count"),
+        trend=trd.daily_counts(scored.select("category", "publish_date")),
+        labels=scored.select("category", "sentiment_label"))
+    if persist:
+        for df in (inputs.category_stats, inputs.trend, inputs.labels):
+            df.persist()
+    return inputs
+
+
 def first_rows(rows: DataFrame, n: int = 100) -> DataFrame:
     """The first ``n`` rows by publish day, headline (null first), category."""
     order = [F.asc("publish_date"), F.asc_nulls_first("headline"), F.asc_nulls_first("category")]
