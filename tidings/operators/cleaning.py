@@ -65,7 +65,8 @@ def dated_articles(articles: DataFrame) -> DataFrame:
     Written as a filter on the raw string so Catalyst can push the
     ``date IS NOT NULL`` part into the scan.
     """
-    return with_publish_date(articles).where(F.col("publish_date").isNotNull())
+    return (with_publish_date(articles)
+            .where(F.col("date").isNotNull() & F.col("publish_date").isNotNull()))
 
 
 def clean_articles(articles: DataFrame) -> DataFrame:
