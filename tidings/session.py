@@ -15,8 +15,8 @@ def build_session(app_name: str = "tidings", master: str | None = None,
     """Return a session with the settings the operators expect.
 
     UTC session time zone (publish days and arrival instants are UTC), adaptive
-    execution with partition coalescing and skew-join splitting, and the web UI
-    off. On a cluster pass ``master=None`` and let the submitter decide.
+    execution with partition coalescing and skew-join splitting, RocksDB for
+    streaming state, and the web UI off. On a cluster pass ``master=None`` and let the submitter decide.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -26,7 +26,11 @@ def build_session(app_name: str = "tidings", master: str | None = None,
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
-               .config("spark.ui.enabled", "false"))
+               .config("spark.ui.enabled", "false")
+               # Streaming state (the resend filter's seen lines) lives in
+               # RocksDB on the executors rather than in JVM heap maps.
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()

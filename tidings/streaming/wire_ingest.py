@@ -4,10 +4,14 @@ The stream reads raw wire lines (declared schema) and, in each micro-batch:
 
 1. quarantines lines that are not exactly one JSON object (never failing the
    stream on a bad line);
-2. drops resends: copies inside the batch are reduced to the smallest
-   ``line_id`` with a partial aggregate, then lines already seen in earlier
-   batches are removed with an anti-join against the seen-line table (keyed
-   by a SHA-256 of the line text);
+2. drops resends. In the stream this happens before the batch work, in a
+   stateful operator keyed by a SHA-256 of the line text: the state store
+   remembers every line text already kept, and within a batch the copy with
+   the smallest ``line_id`` is kept. Lookups touch only the batch's own keys,
+   so the cost per batch does not grow with the history. (``WireIngest`` can
+   also run on raw batches: then copies inside a batch are reduced with a
+   partial aggregate and earlier batches are consulted through a seen-line
+   table.)
 3. drops records without a valid publish day, scores headline sentiment and
    appends the records;
 4. appends per-batch deltas of the live aggregates: category counts, on-time
@@ -31,6 +35,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidings.functions import jsonline as J
 from tidings.functions.dates import day_label
 from tidings.operators import sentiment as snt
 from tidings.operators import terms as trm
@@ -64,6 +69,47 @@ def read_wire_stream(spark: SparkSession, folder: str, file_name: str = "wire_li
     return reader.parquet(folder)
 
 
+# Per line text: whether a copy of it has already been kept.
+FIRST_SEEN_STATE = "seen boolean"
+_LINE_COLUMNS = [f.name for f in WIRE_LINE.fields]
+
+
+def _keep_first_copy(key, frames, state):
+    """The smallest-``line_id`` copy of a line text in the first batch holding it.
+
+    Copies in later batches have larger ``line_id`` (the feed is read in
+    arrival order) and are dropped.
+    """
+    if state.exists:
+        return
+    best = None
+    for pdf in frames:
+        if len(pdf):
+            row = pdf.loc[[pdf["line_id"].idxmin()]]
+            if best is None or row["line_id"].iat[0] < best["line_id"].iat[0]:
+                best = row
+    if best is not None:
+        state.update((True,))
+        yield best[_LINE_COLUMNS]
+
+
+def first_copies_stream(lines: DataFrame) -> DataFrame:
+    """A wire-line stream without resends of JSON-object lines.
+
+    Lines that are not a JSON object bypass the deduplication, so every copy
+    of a bad line still reaches the quarantine.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    is_object = J.json_object("line").isNotNull()
+    firsts = (lines.where(is_object)
+              .withColumn("_line_key", F.sha2("line", 256))
+              .groupBy("_line_key")
+              .applyInPandasWithState(_keep_first_copy, WIRE_LINE, FIRST_SEEN_STATE, "append",
+                                      GroupStateTimeout.NoTimeout))
+    return firsts.unionByName(lines.where(~is_object))
+
+
 def _exists(path: str) -> bool:
     return "://" in path or os.path.isdir(path)
 
@@ -76,8 +122,11 @@ class WireIngest:
     """The per-batch work of the ingest stream (used with ``foreachBatch``)."""
 
     def __init__(self, spark: SparkSession, paths: IngestPaths, lexicon: DataFrame,
-                 modifiers: DataFrame, stop_words: DataFrame, late_after_hours: int = 72):
+                 modifiers: DataFrame, stop_words: DataFrame, late_after_hours: int = 72,
+                 deduplicated: bool = False):
         self.spark = spark
+        # True when resends were already dropped upstream (first_copies_stream).
+        self.deduplicated = deduplicated
         self.paths = paths
         self.lexicon = lexicon
         self.modifiers = modifiers
@@ -100,15 +149,18 @@ class WireIngest:
         try:
             _write_partition(wire.quarantine(batch), self.paths.table("quarantine"), batch_id)
 
-            firsts = (batch.withColumn("line_key", F.sha2("line", 256))
-                      .groupBy("line_key")
-                      .agg(F.min(F.struct("line_id", "arrived_at", "feed_file", "line")).alias("f"))
-                      .select("line_key", "f.*"))
-            seen = self._seen_before(batch_id)
-            if seen is not None:
-                firsts = firsts.join(seen, "line_key", "left_anti")
-            firsts = firsts.persist()
-            _write_partition(firsts.select("line_key", "line_id"), self.paths.table("seen"), batch_id)
+            if self.deduplicated:
+                firsts = batch
+            else:
+                firsts = (batch.withColumn("line_key", F.sha2("line", 256))
+                          .groupBy("line_key")
+                          .agg(F.min(F.struct("line_id", "arrived_at", "feed_file", "line")).alias("f"))
+                          .select("line_key", "f.*"))
+                seen = self._seen_before(batch_id)
+                if seen is not None:
+                    firsts = firsts.join(seen, "line_key", "left_anti")
+                firsts = firsts.persist()
+                _write_partition(firsts.select("line_key", "line_id"), self.paths.table("seen"), batch_id)
 
             records = wire.parse_lines(firsts.select("line_id", "arrived_at", "feed_file", "line"))
             dated = records.where(F.col("publish_date").isNotNull())
@@ -118,7 +170,8 @@ class WireIngest:
 
             kept = spark.read.parquet(f"{self.paths.table('records')}/batch_id={batch_id}")
             self._write_aggregates(kept, batch_id)
-            firsts.unpersist()
+            if not self.deduplicated:
+                firsts.unpersist()
         finally:
             batch.unpersist()
 
@@ -143,8 +196,9 @@ def run_ingest(spark: SparkSession, stream: DataFrame, paths: IngestPaths, lexic
 
     Returns the ``StreamingQuery`` (already finished when ``once``).
     """
-    writer = (stream.writeStream
-              .foreachBatch(WireIngest(spark, paths, lexicon, modifiers, stop_words, late_after_hours))
+    step = WireIngest(spark, paths, lexicon, modifiers, stop_words, late_after_hours, deduplicated=True)
+    writer = (first_copies_stream(stream).writeStream
+              .foreachBatch(step)
               .option("checkpointLocation", paths.checkpoint))
     if once:
         writer = writer.trigger(availableNow=True)
