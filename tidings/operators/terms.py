@@ -39,7 +39,6 @@ from pyspark.sql import functions as F
 
 from tidings.functions.text import word_tokens
 from tidings.operators.lookup import bounded_broadcast
-from tidings.session import ensure_checkpoint_dir
 
 COLLOCATION_THRESHOLD = 30.0
 LOG_FLOOR = 1e-10
@@ -206,13 +205,25 @@ def likelihood_score(c12: Column, c1: Column, c2: Column, n: Column) -> Column:
     return F.when((n <= c1) | (n <= c2), F.lit(0.0)).otherwise(F.lit(-2.0) * s)
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Cache ``df`` (memory, spilling to disk) and compute it once.
+
+    The cached blocks keep the plan's hash partitioning by (group, stem), so
+    the later joins on (group, stem) do not shuffle this side again; files
+    read back would lose it. A lost executor recomputes only its blocks.
+    """
+    cached = df.persist()
+    cached.count()
+    return cached
+
+
 class TermStats:
     """All word statistics of one selection (or one selection per key group).
 
     Built from raw form counts (``keys..., kind, form, count``; several rows per
     form are allowed); each attribute is a lazy DataFrame except the merged
-    word and pair terms, which are materialised once in the shared checkpoint
-    folder because every statistic reads them.
+    word and pair terms, which are computed once and cached because every
+    statistic reads them. ``release()`` frees that cache.
     """
 
     def __init__(self, forms: DataFrame, keys: list | None = None,
@@ -223,20 +234,24 @@ class TermStats:
         if not self.keys:
             forms = forms.withColumn(_ONE_GROUP, F.lit(0))
         k = self._k = self.keys or [_ONE_GROUP]
-        ensure_checkpoint_dir(forms.sparkSession)
         # Words and pairs come from one pass over the rows: keep the form
         # counts while both merged tables are written, then release them.
         forms = forms.persist()
         try:
             words = forms.where(F.col("kind") == UNIGRAM).select(*k, "form", "count")
             pairs = forms.where(F.col("kind") == PAIR).select(*k, "form", "count")
-            self.word_terms = merge_forms(words, k).checkpoint(eager=True)
-            self.pair_terms = merge_forms(pairs, k).checkpoint(eager=True)
+            self.word_terms = _materialize(merge_forms(words, k))
+            self.pair_terms = _materialize(merge_forms(pairs, k))
         finally:
             forms.unpersist()
         self.n_words = self.word_terms.groupBy(*k).agg(F.sum("count").alias("n_words"))
         self.threshold = threshold
 
+    def release(self) -> None:
+        """Drop the cached word and pair terms (results read afterwards recompute them)."""
+        self.word_terms.unpersist()
+        self.pair_terms.unpersist()
+
     def _public(self, df: DataFrame) -> DataFrame:
         return df if self.keys else df.drop(_ONE_GROUP)
 
