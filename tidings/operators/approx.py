@@ -44,8 +44,8 @@ def frequent_tokens(rows: DataFrame, stop_words: DataFrame, support: float = 0.0
     toks = rows.select(F.explode(F.transform(word_tokens(text_col), F.lower)).alias("token"))
     content = toks.join(stop, toks["token"] == stop["stop"], "left_anti")
     counts = content.groupBy("token").agg(F.count(F.lit(1)).alias("est_count"))
-    # The grand total is one row, so it is broadcast onto every count.
-    total = counts.agg(F.sum("est_count").alias("n")).withColumn("_one", F.lit(1))
-    return (counts.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
-            .where(F.col("est_count") >= F.lit(support) * F.col("n"))
+    # The grand total is a scalar subquery: computed once, then a constant of
+    # the filter, with no join.
+    total = counts.agg(F.sum("est_count")).scalar()
+    return (counts.where(F.col("est_count") >= F.lit(support) * total)
             .select("token", F.col("est_count").cast("bigint")))
