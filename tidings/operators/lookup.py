@@ -10,13 +10,18 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 200_000
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows.
+def bounded_count(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> int:
+    """The row count of ``df``, or ``max_rows + 1`` when it has more rows.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even if
-    someone passes a large table by mistake.
+    It reads at most ``max_rows + 1`` rows, so it stays cheap even if someone
+    passes a large table by mistake.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    return df.limit(max_rows + 1).count()
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows."""
+    return bounded_count(df, max_rows) <= max_rows
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
