@@ -96,3 +96,32 @@ def test_replayed_batch_is_idempotent(spark, odd_dir, feed):
         if i == 3:
             step(batch, i)  # a crash after the writes: the batch runs again
     assert _rows(ing.records(spark, paths)) == _rows(_expected(spark, odd_dir))
+
+
+def test_stream_keeps_smallest_copy_and_drops_later_resends(spark, tiny_dir):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    # Made-up wire lines for the test: one record sent three times, with the
+    # larger line_id first inside the first file, plus a bad line sent twice.
+    rec = '{"id": 7, "link": "l", "headline": "Made up headline", "category": "TEST", "date": "2022-01-05"}'
+    t0 = dt.datetime(2022, 1, 5, 1, 0)
+
+    def table(rows):
+        return pa.table({"line_id": pa.array([r[0] for r in rows], pa.int64()),
+                         "arrived_at": pa.array([t0] * len(rows), pa.timestamp("us")),
+                         "feed_file": pa.array([r[1] for r in rows]),
+                         "line": pa.array([r[2] for r in rows])})
+
+    src = tempfile.mkdtemp(prefix="src-")
+    pq.write_table(table([(5, "a", rec), (3, "a", rec), (4, "a", "not json"), (6, "a", "not json")]),
+                   f"{src}/part-0001.parquet")
+    paths = ing.IngestPaths(tempfile.mkdtemp(prefix="ingest-"))
+    _run(spark, src, paths, tiny_dir)
+    pq.write_table(table([(9, "b", rec)]), f"{src}/part-0002.parquet")
+    _run(spark, src, paths, tiny_dir)
+
+    assert [r["line_id"] for r in ing.records(spark, paths).collect()] == [3]
+    assert sorted(r["line_id"] for r in ing.quarantined(spark, paths).collect()) == [4, 6]
+    assert [tuple(r) for r in ing.category_counts(spark, paths).collect()] == [("TEST", 1)]
