@@ -155,7 +155,7 @@ def _leaks_of(docs: DataFrame, items: dict[int, list[str]], similarity: float, i
             own = items[item]
             slack = len(own) // 4 + 2
             numbers = {w: k for k, w in enumerate(dict.fromkeys(own))}
-            target, best, done = np.array([numbers[w] for w in own]), None, -1
+            target, best, done = np.array([numbers[w] for w in own]), None, -math.inf
             for shift in sorted(shifts):
                 if shift + slack <= done:
                     continue
