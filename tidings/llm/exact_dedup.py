@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidings.llm.stored import keep_documents
+
 WHITESPACE = " \t\n\x0b\f\r"
 
 # A row's rank packs its length and id into one decimal, so that the winner of
@@ -76,7 +78,5 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that stay, with their own columns; one row per id."""
-    keep = (duplicate_groups(docs, id_col, text_col).filter("kept")
-            .select(F.col(id_col).alias("_keep")))
-    return (docs.join(keep, F.col(id_col).eqNullSafe(F.col("_keep")), "left_semi")
-            .dropDuplicates([id_col]))
+    kept = duplicate_groups(docs, id_col, text_col).filter("kept").select(id_col)
+    return keep_documents(docs, kept, id_col)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidings.llm.components import connected_components
-from tidings.llm.stored import stored
+from tidings.llm.stored import keep_documents, stored
 
 SEED = 42
 _BYTE_BITS = ((np.arange(256)[:, None] >> np.arange(8)) & 1).astype(np.int64)
@@ -127,7 +127,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 3,
                          max_bits: int = 2) -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest id."""
-    keep = (near_duplicates(docs, id_col, text_col, words, max_bits)
-            .filter(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_keep")))
-    return (docs.join(keep, F.col(id_col).eqNullSafe(F.col("_keep")), "left_semi")
-            .dropDuplicates([id_col]))
+    first = near_duplicates(docs, id_col, text_col, words, max_bits).filter(
+        F.col(id_col).eqNullSafe(F.col("component_id"))).select(id_col)
+    return keep_documents(docs, first, id_col)
