@@ -58,3 +58,27 @@ def test_incremental_rerun_and_restart(spark, odd_dir):
     assert _rows(third.category_stats) == _rows(jobs.current_category_counts(spark, odd_dir))
     ids = second.articles.select("article_id")
     assert ids.count() == ids.distinct().count()
+
+
+def test_refresh_mends_statistics_of_a_stopped_run(spark, odd_dir):
+    target = ParquetTarget(tempfile.mkdtemp(prefix="stopped-"))
+    words = jobs._words(spark, odd_dir)
+    arts = tb.articles(spark, odd_dir)
+    recs = wire.kept_records(tb.wire_lines(spark, odd_dir))
+    inc.refresh(spark, arts, recs.where(F.lit(False)), *words, target)
+    # The run stops after the article table and before the statistics.
+    target.publish(inc.current_scored(arts, recs, *words), inc.ARTICLE_TABLE)
+    again = inc.refresh(spark, arts, recs, *words, target)
+    assert _rows(again.category_stats) == _rows(jobs.current_category_counts(spark, odd_dir))
+
+
+def test_unfinished_version_is_not_read(spark, tmp_path):
+    target = ParquetTarget(str(tmp_path))
+    assert not target.exists(spark, "t")
+    target.publish(spark.range(3), "t")
+    unfinished = tmp_path / "t" / "version-000000002"
+    unfinished.mkdir()
+    (unfinished / "part-0.parquet").write_bytes(b"made up: half a file")
+    assert target.exists(spark, "t") and target.read(spark, "t").count() == 3
+    target.publish(spark.range(5), "t")
+    assert target.read(spark, "t").count() == 5

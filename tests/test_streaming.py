@@ -125,3 +125,17 @@ def test_stream_keeps_smallest_copy_and_drops_later_resends(spark, tiny_dir):
     assert [r["line_id"] for r in ing.records(spark, paths).collect()] == [3]
     assert sorted(r["line_id"] for r in ing.quarantined(spark, paths).collect()) == [4, 6]
     assert [tuple(r) for r in ing.category_counts(spark, paths).collect()] == [("TEST", 1)]
+
+
+def test_feed_in_part_files_that_keep_arriving(spark, odd_dir, feed):
+    _, chunks = feed
+    folder = tempfile.mkdtemp(prefix="parts-")
+    for name in ("lexicon", "modifiers", "stop_words"):
+        os.symlink(tb.table_path(odd_dir, name), tb.table_path(folder, name))
+    parts = tb.table_path(folder, "wire_lines")
+    os.mkdir(parts)
+    for upto in (5, len(chunks)):
+        for chunk in chunks[:upto]:
+            if not os.path.exists(f"{parts}/{os.path.basename(chunk)}"):
+                os.symlink(chunk, f"{parts}/{os.path.basename(chunk)}")
+        assert _rows(jobs.wire_stream_ingest(spark, folder)) == _rows(_expected(spark, folder))

@@ -46,5 +46,5 @@ def day_label(day) -> Column:
 
 
 def day_start(day) -> Column:
-    """00:00 UTC of the day, as a timestamp (the session time zone is UTC)."""
-    return F.to_timestamp(_col(day))
+    """00:00 UTC of the day, as a timestamp, in any session time zone."""
+    return F.timestamp_seconds(F.unix_date(_col(day)).cast("bigint") * 86_400)

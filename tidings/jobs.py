@@ -429,14 +429,14 @@ _INGESTS: dict = {}
 
 
 def _ingested(spark: SparkSession, folder: str):
-    """Run the wire ingest stream over the folder's feed once per session."""
+    """Bring the folder's wire ingest up to date: its stream goes on from its
+    checkpoint and reads the files that arrived since the last call."""
     key = (spark.sparkContext.applicationId, folder)
     if key not in _INGESTS:
-        paths = stream.IngestPaths(fresh_work_dir(spark, "wire-ingest"))
-        lex, mods = _words(spark, folder)
-        stream.run_ingest(spark, stream.read_wire_stream(spark, folder), paths, lex, mods,
-                          tb.stop_words(spark, folder))
-        _INGESTS[key] = paths
+        _INGESTS[key] = stream.IngestPaths(fresh_work_dir(spark, "wire-ingest"))
+    lex, mods = _words(spark, folder)
+    stream.run_ingest(spark, stream.read_wire_stream(spark, folder), _INGESTS[key], lex, mods,
+                      tb.stop_words(spark, folder))
     return _INGESTS[key]
 
 

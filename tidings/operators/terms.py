@@ -44,8 +44,6 @@ COLLOCATION_THRESHOLD = 30.0
 LOG_FLOOR = 1e-10
 UNIGRAM, PAIR = "w", "p"
 _ONE_GROUP = "_selection"
-# Stop lists up to this size are inlined into the plan as a literal array.
-MAX_INLINE_STOP_WORDS = 5000
 
 
 def _stop_table(stop_words: DataFrame) -> DataFrame:
@@ -61,9 +59,12 @@ def token_rows(rows: DataFrame, stop_words: DataFrame, keys: list | None = None,
     long headline is not copied once per token.
     """
     keys = keys or []
-    toks = word_tokens(text_col)
+    toks = F.col("_t")
     pairs = F.arrays_zip(toks.alias("token"), F.slice(toks, 2, F.greatest(F.size(toks), F.lit(1))).alias("next"))
-    exploded = (rows.select(*keys, F.explode(pairs).alias("t"))
+    # explode_outer: a plain explode makes Catalyst infer a non-empty-array
+    # filter that inlines the tokenizer a second time.
+    exploded = (rows.select(*keys, word_tokens(text_col).alias("_t"))
+                .select(*keys, F.explode_outer(pairs).alias("t")).where(F.col("t").isNotNull())
                 .select(*keys, F.col("t.token").alias("token"), F.col("t.next").alias("next")))
     stop = _stop_table(stop_words)
     s1 = stop.select(F.col("stop").alias("s1"))
@@ -76,65 +77,19 @@ def token_rows(rows: DataFrame, stop_words: DataFrame, keys: list | None = None,
                           F.col("s2").isNotNull().alias("next_stop"))
 
 
-def stop_list(stop_words: DataFrame, max_words: int = MAX_INLINE_STOP_WORDS) -> list[str] | None:
-    """The lower-cased stop words as a Python list, or None above ``max_words``.
-
-    A stop list is a short, fixed word list; reading at most ``max_words + 1``
-    rows bounds what reaches the driver.
-    """
-    rows = (stop_words.select(F.lower("word").alias("w")).distinct()
-            .limit(max_words + 1).collect())
-    if len(rows) > max_words:
-        return None
-    return sorted(r["w"] for r in rows if r["w"] is not None)
-
-
-def _inline_forms(rows: DataFrame, keys: list, text_col: str, stops: list[str]) -> DataFrame:
-    """``keys..., f`` with ``f = (kind, form)`` for each non-stop word and allowed pair.
-
-    Each token is zipped with its successor inside the headline's array and
-    exploded once; stop words are flagged with an ``IN`` list that Spark turns
-    into a generated hash-set lookup.
-    """
-    step = rows.select(*keys, word_tokens(text_col).alias("_t"))
-    tail = F.slice("_t", 2, F.greatest(F.size("_t"), F.lit(1)))
-    # explode_outer: a plain explode makes Catalyst infer a non-empty-array
-    # filter that inlines the tokenizer a second time.
-    pairs = (step.select(*keys, F.explode_outer(F.arrays_zip(F.col("_t").alias("token"),
-                                                              tail.alias("next"))).alias("z"))
-             .where(F.col("z").isNotNull())
-             .select(*keys, F.col("z.token").alias("token"), F.col("z.next").alias("next")))
-    is_stop = F.lower("token").isin(stops) if stops else F.lit(False)
-    next_stop = F.lower("next").isin(stops) if stops else F.lit(False)
-    word = F.when(~is_stop, F.struct(F.lit(UNIGRAM).alias("kind"), F.col("token").alias("form")))
-    pair = F.when(F.col("next").isNotNull() & ~is_stop & ~next_stop,
-                  F.struct(F.lit(PAIR).alias("kind"), F.concat_ws(" ", "token", "next").alias("form")))
-    return (pairs.select(*keys, F.explode(F.array(word, pair)).alias("f"))
-            .where(F.col("f").isNotNull()))
-
-
 def form_counts(rows: DataFrame, stop_words: DataFrame, keys: list | None = None,
                 text_col: str = "headline") -> DataFrame:
     """Raw counts of non-stop words and of allowed pairs: ``keys..., kind, form, count``.
 
     ``kind`` is ``w`` for a word and ``p`` for a pair (two tokens joined by one
     space). These counts are additive over any split of the rows.
-
-    With a short stop list (the normal case) each headline's words and pairs
-    are formed inside its token array and exploded once, with no join; a very
-    long stop list is joined as a broadcast table instead.
     """
     keys = keys or []
-    stops = stop_list(stop_words)
-    if stops is not None:
-        forms = _inline_forms(rows, keys, text_col, stops)
-    else:
-        t = token_rows(rows, stop_words, keys, text_col)
-        word = F.when(~F.col("is_stop"), F.struct(F.lit(UNIGRAM).alias("kind"), F.col("token").alias("form")))
-        pair = F.when(F.col("next").isNotNull() & ~F.col("is_stop") & ~F.col("next_stop"),
-                      F.struct(F.lit(PAIR).alias("kind"),
-                               F.concat_ws(" ", "token", "next").alias("form")))
-        forms = t.select(*keys, F.explode(F.filter(F.array(word, pair), lambda x: x.isNotNull())).alias("f"))
+    t = token_rows(rows, stop_words, keys, text_col)
+    word = F.when(~F.col("is_stop"), F.struct(F.lit(UNIGRAM).alias("kind"), F.col("token").alias("form")))
+    pair = F.when(F.col("next").isNotNull() & ~F.col("is_stop") & ~F.col("next_stop"),
+                  F.struct(F.lit(PAIR).alias("kind"), F.concat_ws(" ", "token", "next").alias("form")))
+    forms = t.select(*keys, F.explode(F.filter(F.array(word, pair), lambda x: x.isNotNull())).alias("f"))
     return (forms.groupBy(*keys, F.col("f.kind").alias("kind"), F.col("f.form").alias("form"))
             .agg(F.count(F.lit(1)).alias("count")))
 

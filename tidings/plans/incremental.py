@@ -46,12 +46,12 @@ def current_scored(articles: DataFrame, wire_records: DataFrame, lexicon: DataFr
     return snt.attach_scores(current, scores).select(*COLUMNS)
 
 
-def _exists(spark: SparkSession, target, name: str) -> bool:
-    try:
-        target.read(spark, name).schema
-        return True
-    except Exception:
+def _stats_match(spark: SparkSession, target, published: DataFrame) -> bool:
+    """Whether ``category_stats`` counts the published articles."""
+    if not target.exists(spark, "category_stats"):
         return False
+    want, have = cat.category_counts(published), target.read(spark, "category_stats").select("category", "count")
+    return want.exceptAll(have).isEmpty() and have.exceptAll(want).isEmpty()
 
 
 def changes(new: DataFrame, old: DataFrame) -> DataFrame:
@@ -71,12 +71,14 @@ def refresh(spark: SparkSession, articles: DataFrame, wire_records: DataFrame,
             lexicon: DataFrame, modifiers: DataFrame, target) -> RefreshResult:
     """Bring the published article and category tables up to date."""
     new = current_scored(articles, wire_records, lexicon, modifiers)
-    if _exists(spark, target, ARTICLE_TABLE):
+    if target.exists(spark, ARTICLE_TABLE):
         old = target.read(spark, ARTICLE_TABLE)
         tally: dict | None = {r["action"]: r["n"] for r in
                  changes(new, old).groupBy("action").agg(F.count(F.lit(1)).alias("n")).collect()}
-        stats_ok = _exists(spark, target, "category_stats")
-        if not tally and stats_ok:
+        if not tally:
+            # A run stopped between the two tables leaves statistics of older articles.
+            if not _stats_match(spark, target, old):
+                target.publish(cat.category_counts(old), "category_stats")
             return RefreshResult(old, target.read(spark, "category_stats"), 0, 0)
     else:
         tally = None

@@ -22,15 +22,6 @@ from tidings.session import ensure_checkpoint_dir
 CURRENT_TABLE = "current_articles"
 
 
-def _published(spark: SparkSession, target, name: str) -> DataFrame | None:
-    try:
-        df = target.read(spark, name)
-        df.schema
-        return df
-    except Exception:
-        return None
-
-
 def changed_ids(new: DataFrame, old: DataFrame) -> DataFrame:
     """Article ids whose row differs between ``new`` and ``old`` (or is in one only)."""
     fp = F.xxhash64(F.to_json(F.struct(*[c for c in VERSION_COLUMNS if c != "article_id"])))
@@ -44,7 +35,7 @@ def changed_ids(new: DataFrame, old: DataFrame) -> DataFrame:
 def upsert_articles(spark: SparkSession, target, articles: DataFrame, wire_records: DataFrame,
                     name: str = CURRENT_TABLE) -> DataFrame:
     """Merge ``articles`` and ``wire_records`` into the table ``name``; return it read back."""
-    old = _published(spark, target, name)
+    old = target.read(spark, name) if target.exists(spark, name) else None
     merged = current_versions(articles, wire_records, old).select(*VERSION_COLUMNS)
     if old is not None:
         if changed_ids(merged, old).isEmpty():

@@ -29,7 +29,6 @@ depend on how the feed was split into batches.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +40,7 @@ from tidings.operators import sentiment as snt
 from tidings.operators import terms as trm
 from tidings.operators import wire
 from tidings.schemas import WIRE_LINE
+from tidings.sources.paths import is_folder, path_exists
 
 RECORD_COLUMNS = ["line_id", "article_id", "headline", "category", "publish_date", "arrived_at",
                   "sentiment", "sentiment_label"]
@@ -61,12 +61,14 @@ class IngestPaths:
 
 def read_wire_stream(spark: SparkSession, folder: str, file_name: str = "wire_lines.parquet",
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """The wire feed as a stream of Parquet files in ``folder`` matching ``file_name``."""
-    reader = (spark.readStream.schema(WIRE_LINE)
-              .option("pathGlobFilter", file_name))
+    """The wire feed ``file_name`` in ``folder`` as a stream: one Parquet file or a folder of part files."""
+    reader = spark.readStream.schema(WIRE_LINE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    if is_folder(spark, f"{folder}/{file_name}"):
+        return reader.parquet(f"{folder}/{file_name}")
+    # A stream reads folders, so a single file is picked by its name.
+    return reader.option("pathGlobFilter", file_name).parquet(folder)
 
 
 # Per line text: whether a copy of it has already been kept.
@@ -110,10 +112,6 @@ def first_copies_stream(lines: DataFrame) -> DataFrame:
     return firsts.unionByName(lines.where(~is_object))
 
 
-def _exists(path: str) -> bool:
-    return "://" in path or os.path.isdir(path)
-
-
 def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
@@ -135,12 +133,9 @@ class WireIngest:
 
     def _seen_before(self, batch_id: int) -> DataFrame | None:
         path = self.paths.table("seen")
-        if not _exists(path):
-            return None
-        try:
-            seen = self.spark.read.parquet(path)
-        except Exception:
+        if not path_exists(self.spark, path):
             return None
+        seen = self.spark.read.parquet(path)
         return seen.where(F.col("batch_id") < batch_id).select("line_key")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -213,7 +208,7 @@ def run_ingest(spark: SparkSession, stream: DataFrame, paths: IngestPaths, lexic
 
 def _read(spark: SparkSession, paths: IngestPaths, name: str, schema: str) -> DataFrame:
     path = paths.table(name)
-    if not _exists(path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path)
 
