@@ -50,7 +50,7 @@ def vader_like(text: str, lexicon: dict, roles: dict) -> float:
                 s = 0.293 if prole == "booster" else -0.293
                 if v < 0:
                     s = -s
-                if _isupper(p) and cap_diff:
+                if prole == "booster" and _isupper(p) and cap_diff:
                     s = s + 0.733 if v > 0 else s - 0.733
             v = v + s * scale
             if prole == "negator" or "n't" in lp:

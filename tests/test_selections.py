@@ -93,3 +93,22 @@ def test_hand_built_requests(spark):
     got = sorted((r["request_id"], r["position"], r["category"])
                  for r in sel.selected_categories(requests, counts).collect())
     assert got == [(1, 1, "B"), (1, 2, "A"), (2, 1, "A"), (2, 2, "B"), (2, 3, "a")]
+
+
+def test_small_charts_of_each_request(spark, odd_dir):
+    counts = {(r.request_id, r.rank): r for r in jobs.request_category_counts(spark, odd_dir).collect() if r["rank"] <= 5}
+    preview = jobs.request_category_preview(spark, odd_dir).collect()
+    assert {(r.request_id, r["rank"]): (r.category, r["count"]) for r in preview} == {
+        k: (r.category, r["count"]) for k, r in counts.items()}
+    assert all(r.short_label == (r.category if len(r.category) <= 8 else r.category[:8] + "..") for r in preview)
+
+    bars = {}
+    for r in jobs.request_sentiment_mix(spark, odd_dir).collect():
+        bars.setdefault((r.request_id, r.sentiment_label), []).append((r.category, r["count"]))
+    order = ["Positive", "Neutral", "Negative"]
+    want = {(q, order.index(label) + 1, label, i + 1, *bar) for (q, label), own in bars.items()
+            for i, bar in enumerate(sorted(own, key=lambda b: b[0].encode()))}
+    assert {tuple(r) for r in jobs.request_label_slices(spark, odd_dir).collect()} == want
+
+    full = {tuple(r) for r in jobs.request_top_terms(spark, odd_dir).collect() if r["rank"] <= 30}
+    assert {tuple(r) for r in jobs.request_preview_terms(spark, odd_dir).collect()} == full

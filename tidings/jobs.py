@@ -317,6 +317,26 @@ def request_top_terms(spark: SparkSession, folder: str) -> DataFrame:
     return sel.request_top_terms(selected, forms, 200)
 
 
+def request_category_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """Each selection's five top categories with shortened labels."""
+    _, selected, _, counts = _requests(spark, folder)
+    return sel.request_category_preview(selected, counts, 5)
+
+
+def request_label_slices(spark: SparkSession, folder: str) -> DataFrame:
+    """Each selection's category bars for every sentiment label."""
+    _, selected, clean, _ = _requests(spark, folder)
+    return sel.request_label_slices(selected, snt.sentiment_by_category(clean, *_words(spark, folder)))
+
+
+def request_preview_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Each selection's 30 word-cloud terms over its whole selection."""
+    _, selected, clean, _ = _requests(spark, folder)
+    rows = clean.where(F.col("category").isNotNull())
+    forms = trm.form_counts(rows, tb.stop_words(spark, folder), ["category"])
+    return sel.request_top_terms(selected, forms, 30)
+
+
 # ------------------------------------------------------------- approximate
 
 

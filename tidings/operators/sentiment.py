@@ -138,7 +138,7 @@ def score_headlines(headlines: DataFrame, lexicon: DataFrame, modifiers: DataFra
         p = F.col(name)
         active = p.isNotNull() & ~p["in_lexicon"]
         shift = F.when(v < 0, -p["boost"]).otherwise(p["boost"])
-        shift = shift + F.when((p["boost"] != 0) & p["caps"] & F.col("cap_diff"),
+        shift = shift + F.when((p["boost"] > 0) & p["caps"] & F.col("cap_diff"),
                                F.when(v > 0, F.lit(CAPS_STEP)).otherwise(F.lit(-CAPS_STEP))
                                ).otherwise(F.lit(0.0))
         tokens = tokens.withColumn("v", F.when(active, v + shift * F.lit(scale)).otherwise(v))
