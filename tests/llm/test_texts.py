@@ -128,3 +128,18 @@ def test_leaks(spark, block_words):
     assert {(r.doc_id, r.item_id) for r in found} == want
     assert decontaminate.drop_leaks(docs, bench).count() == len(rows) - len(want)
     assert decontaminate.drop_leaks(docs, bench.limit(0)).count() == len(rows)
+
+
+@pytest.mark.parametrize("length", [1, 2, 5, 9, 14, 15, 31, 59])
+def test_every_leak_has_a_seed(length):
+    rng = random.Random(length)
+    item = [f"w{i}" for i in range(length)]
+    seeds = decontaminate.rare_seeds({1: item}, {w: rng.randrange(1_000) for w in item}, 0.8)
+    for _ in range(300):
+        leak = list(item)
+        for k in rng.sample(range(length), length // 5):
+            leak[k] = "changed"
+        assert any(tuple(leak[i:i + len(s)]) == s for s in seeds for i in range(length))
+    if length > 5:  # changes as evenly spread as can be
+        leak = ["changed" if i % 5 == 4 else w for i, w in enumerate(item)]
+        assert any(tuple(leak[i:i + len(s)]) == s for s in seeds for i in range(length))

@@ -16,7 +16,6 @@ from tidings.llm.stored import stored
 
 _WORD = re.compile(r"\w+")
 SEED_WORDS = 3
-SHARED_WORDS = 5
 
 
 def words_of(text: str | None) -> list[str]:
@@ -38,24 +37,34 @@ def word_frequencies(docs: DataFrame, vocabulary: frozenset[str], text_col: str
     return {r["word"]: r["n"] for r in rows.collect()}  # no larger than the vocabulary
 
 
-def rare_seeds(items: dict[int, list[str]], frequency: dict[str, int]) -> dict[tuple[str, ...], list[tuple[int, int]]]:
+def unbroken_words(length: int, similarity: float) -> int:
+    """The longest run of words that any leak of an item of ``length`` words keeps.
+
+    A leak changes at most a share of ``1 - similarity`` of the words. However
+    these are spread, one of the stretches between them has this many words.
+    """
+    kept = math.ceil(length * similarity - 1e-9)
+    return max(1, math.ceil(kept / (length - kept + 1)))
+
+
+def rare_seeds(items: dict[int, list[str]], frequency: dict[str, int],
+               similarity: float = 0.8) -> dict[tuple[str, ...], list[tuple[int, int]]]:
     """Short word sequences that stand for the items, with where they start in them.
 
-    Of the three-word sequences in any five words of an item, the rarest is a
-    seed, so a passage that shares five words in a row with an item has one. An
-    item of fewer words than that is a seed as a whole or by its only sequences.
-    Rarity is judged by the words, not by the sequence, so that a passage copied
-    into very many documents doesn't become common by that.
+    Seeds have up to three words. Of those in any run of ``unbroken_words``, the
+    rarest is a seed, so a passage with enough of an item's words, some changed
+    or left out, has one. Rarity is judged by the words, not by the sequence, so
+    that a passage copied into very many documents doesn't become common by that.
     """
     seeds = defaultdict(list)
     rarity = {w: math.log1p(n) for w, n in frequency.items()}
     for item, words in items.items():
-        width = min(SEED_WORDS, len(words))
-        grams = [tuple(words[i:i + width]) for i in range(len(words) - width + 1)] if words else []
-        cost = [(sum(rarity.get(w, 0.0) for w in g), i) for i, g in enumerate(grams)]
-        span = SHARED_WORDS - SEED_WORDS + 1
-        for i in {min(cost[k:k + span])[1] for k in range(max(1, len(cost) - span + 1))} if cost else ():
-            seeds[grams[i]].append((item, i))
+        run = unbroken_words(len(words), similarity)
+        width = min(SEED_WORDS, run)
+        cost = [(sum(rarity.get(w, 0.0) for w in words[i:i + width]), i) for i in range(len(words) - width + 1)]
+        span = run - width + 1
+        for i in {min(cost[k:k + span])[1] for k in range(len(cost) - span + 1)}:
+            seeds[tuple(words[i:i + width])].append((item, i))
     return dict(seeds)
 
 
@@ -127,7 +136,7 @@ def _blocks(benchmark: DataFrame, item_col: str, text_col: str, most: int) -> It
 
 def _leaks_of(docs: DataFrame, items: dict[int, list[str]], similarity: float, id_col: str, text_col: str) -> DataFrame:
     frequency = word_frequencies(docs, frozenset(w for ws in items.values() for w in ws), text_col)
-    seeds = rare_seeds(items, frequency)
+    seeds = rare_seeds(items, frequency, similarity)
     anchor = {g: min(range(len(g)), key=lambda i: (frequency.get(g[i], 0), i)) for g in seeds}
     shapes = defaultdict(set)  # by a seed's rarest word: where it stands in the seed, and the seed's length
     for g, i in anchor.items():
