@@ -169,12 +169,15 @@ def _leaks_of(docs: DataFrame, items: dict[int, list[str]], similarity: float, i
                 if shift + slack <= done:
                     continue
                 low, done = max(0, shift - slack), shift + 2 * slack
-                part = np.array([numbers.get(w, -1) for w in words[low:done + len(own)]])
+                near = words[low:done + len(own)]
+                if sum(map(set(near).__contains__, own)) / len(own) < similarity:
+                    continue  # too few of the item's words stand here, in any order
+                part = np.array([numbers.get(w, -1) for w in near])
                 _, matches, end = align(target, part)
                 share = matches / len(own)
                 if best is None or share > best[0]:
                     best = (share, max(low, low + end - len(own)), low + end)
-            if best[0] >= similarity:
+            if best is not None and best[0] >= similarity:
                 yield item, *best
 
     return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
