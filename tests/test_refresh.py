@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidings import jobs
@@ -12,6 +13,7 @@ from tidings.plans import adhoc, etl
 from tidings.plans import incremental as inc
 from tidings.sources import tables as tb
 from tidings.sources.jsonl import read_articles_jsonl, write_articles_jsonl
+from tidings.sources.lexicon_file import write_lexicon_tsv
 from tidings.sources.sinks import ParquetTarget
 
 
@@ -82,3 +84,37 @@ def test_unfinished_version_is_not_read(spark, tmp_path):
     assert target.exists(spark, "t") and target.read(spark, "t").count() == 3
     target.publish(spark.range(5), "t")
     assert target.read(spark, "t").count() == 5
+
+
+def test_refresh_from_files(spark, odd_dir, tmp_path):
+    lexicon = tb.read_table(spark, odd_dir, "lexicon")
+    mods = tb.modifiers(spark, odd_dir)
+    export, words, target = str(tmp_path / "export"), str(tmp_path / "words"), ParquetTarget(str(tmp_path / "out"))
+    write_articles_jsonl(tb.articles(spark, odd_dir), export)
+    write_lexicon_tsv(lexicon.where(r"not token rlike '\\s'"), words)
+    tables = etl.refresh_from_files(spark, export, words, mods, target)
+    want = _rows(jobs.scored_articles(spark, odd_dir))
+    assert _rows(tables["sentiment_news"]) == want and len(want) > 100
+    for line in ('[{"headline": "made up"}]', '{"headline": "made up"} x', "null"):
+        broken = tmp_path / f"broken-{len(line)}.jsonl"
+        broken.write_text('{"headline": "made up", "date": "2020-01-01"}\n\n' + line + "\n")
+        with pytest.raises(ValueError, match="not a JSON object"):
+            etl.refresh_from_files(spark, str(broken), words, mods, target)
+        assert target.read(spark, "sentiment_news").count() == len(want)
+
+
+@pytest.mark.parametrize("grain", ["daily", "monthly"])
+def test_published_report_equals_the_single_results(spark, tiny_dir, grain):
+    got = {}
+    for r in jobs.published_report(spark, tiny_dir, grain=grain).collect():
+        got.setdefault(r["section"], set()).add(tuple(r)[1:])
+    pick = lambda df, *cols: {tuple(r[c] for c in cols) for r in df.collect()}
+    cols = lambda section, *at: {tuple(row[i] for i in at) for row in got[section]}
+    counts = jobs.category_counts(spark, tiny_dir)
+    trend = jobs.daily_counts(spark, tiny_dir).where("category is not null") if grain == "daily" else jobs.monthly_counts(spark, tiny_dir)
+    assert cols("category", 1, 5) == pick(counts, "category", "count")
+    assert cols("trend", 1, 2, 5) == pick(trend, "category", "publish_date", "count")
+    assert cols("sentiment", 1, 3, 5) == pick(jobs.sentiment_by_category(spark, tiny_dir), "category", "sentiment_label", "count")
+    assert cols("day", 0, 2, 5) == pick(jobs.busiest_days(spark, tiny_dir), "rank", "publish_date", "count")
+    assert cols("term", 0, 4, 5, 6) == pick(jobs.top_terms(spark, tiny_dir), "rank", "term", "count", "weight")
+    assert jobs.published_report(spark, tiny_dir, names=[]).count() == 0

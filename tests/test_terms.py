@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import calendar
+from collections import Counter
+
 import pytest
 
-from plain_models import word_cloud
+from plain_models import llr, merge, tokens, word_cloud
 from tidings import jobs
 from tidings.operators import terms as trm
 from tidings.sources import tables as tb
@@ -77,3 +80,23 @@ def test_grouped_terms_equal_per_group_runs(spark, tiny_dir):
     for c, heads in by_cat.items():
         want = [(a, b, n) for a, b, n, _ in word_cloud(heads, stop)[0]]
         assert sorted(got.get(c, [])) == want, c
+
+
+def test_distinctive_terms_match_plain_counts(spark, tiny_dir):
+    rows = jobs._selected(spark, tiny_dir).collect()
+    stop = {r["word"] for r in tb.stop_words(spark, tiny_dir).collect()}
+    found = [(r["publish_date"], w) for r in rows for w in tokens(r["headline"]) if w.lower() not in stop]
+    _, standard = merge([w for _, w in found])
+    name_of = lambda w: standard[w.lower()]
+    month_end = lambda d: d.replace(day=calendar.monthrange(d.year, d.month)[1])
+    inside = Counter((month_end(d), name_of(w)) for d, w in found)
+    everywhere, size, total = Counter(name_of(w) for _, w in found), Counter(month_end(d) for d, _ in found), len(found)
+    want = {}
+    for month in size:
+        scored = [(-llr(a, size[month], everywhere[t], total), t, a) for (m, t), a in inside.items()
+                  if m == month and a * (total - size[month]) > (everywhere[t] - a) * size[month]]
+        want[month] = sorted((round(s, 6), t, a) for s, t, a in scored)[:30]
+    got = {}
+    for r in sorted(jobs.monthly_distinctive_terms(spark, tiny_dir).collect(), key=lambda r: (r["publish_date"], r["rank"])):
+        got.setdefault(r["publish_date"], []).append((round(-r["score"], 6), r["term"], r["count"]))
+    assert got == {m: rows for m, rows in want.items() if rows}

@@ -26,6 +26,7 @@ from tidings.plans import adhoc, etl
 from tidings.plans import quarantine as qt
 from tidings.plans import upsert as ups
 from tidings.plans import dashboard as dash
+from tidings.plans import history as his
 from tidings.plans import incremental as inc
 from tidings.session import fresh_work_dir
 from tidings.sources import tables as tb
@@ -258,6 +259,11 @@ def top_terms_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return trm.term_stats(rows, tb.stop_words(spark, folder), ["year"]).top_terms(200)
 
 
+def monthly_distinctive_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that mark each month against the rest of the archive."""
+    return trm.distinctive_terms(_selected(spark, folder), tb.stop_words(spark, folder))
+
+
 # ---------------------------------------------------------------- requests
 
 
@@ -443,6 +449,22 @@ def dashboard_report(spark: SparkSession, folder: str, categories=None, grain: s
     return dash.long_form(rep)
 
 
+def published_report(spark: SparkSession, folder: str, names: list[str] | None = None,
+                     grain: str = "daily") -> DataFrame:
+    """A dashboard report for one selection, read from published tables only."""
+    target = ParquetTarget(fresh_work_dir(spark, "full-refresh"))
+    etl.run_full_refresh(spark, tb.articles(spark, folder), *_words(spark, folder), target)
+    return dash.published_report(spark, target, tb.stop_words(spark, folder), names, grain)
+
+
+def article_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every article with the time in which it was current."""
+    target = ParquetTarget(fresh_work_dir(spark, "history"))
+    feeds = [("wire", wr.kept_records(tb.wire_lines(spark, folder))),
+             ("correction", wr.kept_records(tb.wire_lines(spark, folder, "wire_corrections")))]
+    return his.update_history(spark, target, tb.articles(spark, folder), feeds)
+
+
 # --------------------------------------------------------------- streaming
 
 _INGESTS: dict = {}

@@ -199,7 +199,6 @@ class TermStats:
             self.pair_terms = _materialize(merge_forms(pairs, k))
         finally:
             forms.unpersist()
-        self.n_words = self.word_terms.groupBy(*k).agg(F.sum("count").alias("n_words"))
         self.threshold = threshold
 
     def release(self) -> None:
@@ -207,6 +206,13 @@ class TermStats:
         self.word_terms.unpersist()
         self.pair_terms.unpersist()
 
+    def _with_total(self, pairs: DataFrame) -> DataFrame:
+        """``pairs`` with ``n_words``, the number of words in their group."""
+        total = F.sum("count").alias("n_words")
+        if not self.keys:
+            return pairs.withColumn("n_words", self.word_terms.agg(total).scalar())
+        return pairs.join(bounded_broadcast(self.word_terms.groupBy(*self.keys).agg(total)), self.keys)
+
     def _public(self, df: DataFrame) -> DataFrame:
         return df if self.keys else df.drop(_ONE_GROUP)
 
@@ -221,7 +227,7 @@ class TermStats:
                                        stem_of(parts[0]).alias("stem1"), stem_of(parts[1]).alias("stem2"))
         w1 = self.word_terms.select(*k, F.col("stem").alias("stem1"), F.col("count").alias("c1"))
         w2 = self.word_terms.select(*k, F.col("stem").alias("stem2"), F.col("count").alias("c2"))
-        joined = pairs.join(w1, [*k, "stem1"]).join(w2, [*k, "stem2"]).join(self.n_words, k)
+        joined = self._with_total(pairs.join(w1, [*k, "stem1"]).join(w2, [*k, "stem2"]))
         return joined.withColumn("score", likelihood_score(F.col("c12"), F.col("c1"), F.col("c2"),
                                                            F.col("n_words")))
 
@@ -281,3 +287,32 @@ def term_stats(rows: DataFrame, stop_words: DataFrame, keys: list | None = None,
                text_col: str = "headline", threshold: float = COLLOCATION_THRESHOLD) -> TermStats:
     """Word statistics of ``rows`` (already filtered to the selection)."""
     return TermStats(form_counts(rows, stop_words, keys, text_col), keys, threshold)
+
+
+def distinctive_terms(rows: DataFrame, stop_words: DataFrame, day_col: str = "publish_date",
+                      limit: int = 30) -> DataFrame:
+    """Words that are far more frequent in a month's headlines than in the others.
+
+    Case variants and plurals are merged once over all rows, so a term has the
+    same spelling in every month. A term's score is the log-likelihood ratio of
+    its count inside and outside the month; only terms with a higher share
+    inside qualify. Returns ``publish_date`` (last day of the month), ``rank``,
+    ``term``, ``count`` and ``score`` for the ``limit`` best terms of each month.
+    """
+    forms = (form_counts(rows.withColumn("_month", F.last_day(day_col)), stop_words, ["_month"])
+             .where(F.col("kind") == UNIGRAM))
+    monthly = (forms.groupBy("_month", stem_of(F.col("form")).alias("stem"))
+               .agg(F.sum("count").alias("a")))
+    merged = merge_forms(forms.select("form", "count")).select("stem", "term", F.col("count").alias("everywhere"))
+    in_month = monthly.groupBy("_month").agg(F.sum("a").alias("n"))
+    total = in_month.agg(F.sum("n")).scalar()
+    scored = (monthly.join(merged, "stem").join(bounded_broadcast(in_month), "_month")
+              .withColumn("total", total)
+              # In whole numbers a / n > b / m is a * total > everywhere * n.
+              .where((F.col("n") < F.col("total"))
+                     & (F.col("a") * F.col("total") > F.col("everywhere") * F.col("n")))
+              .withColumn("score", likelihood_score(F.col("a"), F.col("n"), F.col("everywhere"), F.col("total"))))
+    best = Window.partitionBy("_month").orderBy(F.desc("score"), F.asc("term"))
+    return (scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= limit)
+            .select(F.col("_month").alias("publish_date"), "rank", "term",
+                    F.col("a").cast("bigint").alias("count"), "score"))

@@ -10,6 +10,7 @@ word-cloud terms and their previews.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -94,6 +95,34 @@ def report(clean: DataFrame, lexicon: DataFrame, modifiers: DataFrame, stop_word
     )
 
 
+def published_report(spark, target, stop_words: DataFrame, names: list[str] | None = None,
+                     grain: str = "daily") -> DataFrame:
+    """One selection's report from the published tables, without the export.
+
+    ``names`` are categories (``None``: all of them). The scored articles are
+    looked up once, so all sections describe the same state of the table.
+    Returns one row per item of the sections ``category`` (ranking), ``trend``
+    (at ``grain``), ``sentiment``, ``day`` (the ten busiest) and ``term`` (the
+    200 weighted ones); columns that a section doesn't have are null.
+    """
+    rows = cat.filter_categories(target.read(spark, "sentiment_news"), names)
+    daily = trd.daily_counts(rows)
+    labels = rows.groupBy("category", "sentiment_label").agg(F.count(F.lit(1)).alias("count"))
+    sections = {
+        "category": cat.rank_categories(cat.category_counts(rows), None),
+        "trend": trd.trend(daily, grain),
+        "sentiment": labels,
+        "day": trd.busiest_days(trd.daily_totals(daily), 10),
+        "term": trm.term_stats(rows, stop_words).top_terms(200),
+    }
+    columns = {"rank": "int", "category": "string", "publish_date": "date", "sentiment_label": "string",
+               "term": "string", "count": "bigint", "weight": "double"}
+    parts = [df.select(F.lit(name).alias("section"),
+                       *((F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in columns.items()))
+             for name, df in sections.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def report_summary(rep: Report) -> DataFrame:
     """One row per result: its name and row count (a compact run summary)."""
     parts = [df.agg(F.count(F.lit(1)).cast("bigint").alias("rows"))

@@ -46,9 +46,9 @@ def stop_words(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "stop_words").select(F.lower("word").alias("word"))
 
 
-def wire_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw wire feed: ``line_id, arrived_at, feed_file, line``."""
-    return read_table(spark, folder, "wire_lines")
+def wire_lines(spark: SparkSession, folder: str, name: str = "wire_lines") -> DataFrame:
+    """A raw wire feed: ``line_id, arrived_at, feed_file, line``."""
+    return read_table(spark, folder, name)
 
 
 def report_requests(spark: SparkSession, folder: str) -> DataFrame:
