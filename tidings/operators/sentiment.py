@@ -26,16 +26,17 @@ VADER (ICWSM 2014), expressed as one Spark plan:
 Every token uses its own position, so a repeated word gets its own context.
 
 Plan: the score depends only on the headline text, so only distinct headlines
-are scored. ``distinct`` hash-partitions them by headline; the token explode and
-the broadcast lookups keep that partitioning, so the window that attaches each
-token's predecessors and the final per-headline sum add a sort but no second
-shuffle. Per-token contributions are summed as DECIMAL so the rounded score
-cannot depend on the order rows reach the aggregate.
+are scored. Each token takes its three predecessors and its successor along from
+the headline's token array, so no window or sort is needed. The lexicon is looked
+up first; only tokens with a valence go on to the lookups of their predecessors.
+``distinct`` has partitioned the headlines by text, and the broadcast lookups keep
+that, so the sum per headline needs no second shuffle. Contributions are summed
+as DECIMAL so the rounded score cannot depend on the order of the rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings.functions.labels import NEUTRAL, sentiment_label
@@ -80,51 +81,52 @@ def score_headlines(headlines: DataFrame, lexicon: DataFrame, modifiers: DataFra
     ``headlines`` may hold repeats and nulls; the result has one row per
     distinct non-null headline.
     """
-    vocab = bounded_broadcast(vocabulary(lexicon, modifiers))
-    raw_keys = vocab.where(F.col("valence").isNotNull()).select(
-        F.col("key").alias("raw_key"), F.lit(True).alias("raw_in_lexicon"))
+    words = vocabulary(lexicon, modifiers)
+    vocab = bounded_broadcast(words)
+    # Two short lists that whole token arrays are compared with: lexicon entries
+    # that stripping would change (emoticons), and the contrast words.
+    whole = words.where(F.col("valence").isNotNull() & (strip_edge_punct("key") != F.col("key")))
+    contrast = words.where(F.col("role") == "contrast")
+    listed = lambda rows: rows.agg(F.collect_set("key")).scalar()
 
     heads = (headlines.select(F.col(column).alias("headline"))
              .where(F.col("headline").isNotNull())
-             .distinct())
-
-    raw_tokens = F.filter(whitespace_tokens("headline"), lambda t: F.length(t) > 1)
-    caps = F.size(F.filter(raw_tokens, is_all_caps))
-    heads = heads.select(
-        "headline",
-        ((caps > 0) & (caps < F.size(raw_tokens))).alias("cap_diff"),
-        F.posexplode_outer(raw_tokens).alias("pos", "raw"))
-
-    tokens = (heads.join(raw_keys, F.lower(heads["raw"]) == raw_keys["raw_key"], "left")
-              .withColumn("word", F.when(F.col("raw_in_lexicon"), F.col("raw"))
-                          .otherwise(strip_edge_punct("raw")))
-              .withColumn("key", F.lower("word")))
-    tokens = tokens.join(vocab, "key", "left")
-
-    role = F.col("role")
-    boost = (F.when(role == "booster", F.lit(BOOST_STEP))
-             .when(role == "dampener", F.lit(-BOOST_STEP))
-             .otherwise(F.lit(0.0)))
-    negates = (role == "negator") | F.col("key").contains("n't")
-    context = F.struct(
-        F.col("valence").isNotNull().alias("in_lexicon"),
-        is_all_caps("word").alias("caps"),
-        boost.alias("boost"),
-        F.coalesce(negates, F.lit(False)).alias("negates"))
-
-    by_head = Window.partitionBy("headline")
-    in_order = by_head.orderBy("pos")
-    tokens = tokens.select(
-        "headline", "pos", "key", "word", "valence", "role", "cap_diff",
-        F.lag(context, 1).over(in_order).alias("p1"),
-        F.lag(context, 2).over(in_order).alias("p2"),
-        F.lag(context, 3).over(in_order).alias("p3"),
-        F.lead("key", 1).over(in_order).alias("next_key"),
-        F.min(F.when(role == "contrast", F.col("pos"))).over(by_head).alias("contrast_pos"))
+             .distinct()
+             .select("headline", F.filter(whitespace_tokens("headline"), lambda t: F.length(t) > 1).alias("raw"),
+                     listed(whole).alias("whole"), listed(contrast).alias("contrast")))
+    caps = F.size(F.filter("raw", is_all_caps))
+    stripped = lambda t: F.when(F.array_contains("whole", F.lower(t)), t).otherwise(strip_edge_punct(t))
+    heads = heads.select("headline", "contrast", ((caps > 0) & (caps < F.size("raw"))).alias("cap_diff"),
+                         F.transform("raw", stripped).alias("words"))
+    at = lambda i: F.get("words", i)
+    in_context = lambda w, i: F.struct(w.alias("word"), at(i - 1).alias("w1"), at(i - 2).alias("w2"),
+                                       at(i - 3).alias("w3"), at(i + 1).alias("next"))
+    is_contrast = lambda w: F.array_contains("contrast", F.lower(w))
+    tokens = (heads.select("headline", "cap_diff",
+                           (F.array_position(F.transform("words", is_contrast), F.lit(True)) - 1).alias("contrast_pos"),
+                           F.posexplode_outer(F.transform("words", in_context)).alias("pos", "t"))
+              .select("headline", "cap_diff", "contrast_pos", "pos", "t.*")
+              .withColumn("key", F.lower("word"))
+              .join(vocab, "key", "left")
+              # The first token stays in any case, for headlines without a scored one.
+              .where(F.col("valence").isNotNull() | (F.coalesce("pos", F.lit(0)) == 0)))
+
+    for i in (1, 2, 3):
+        word, role = F.col(f"w{i}"), F.col("_role")
+        known = vocab.select(F.col("key").alias("_key"), F.col("valence").alias("_valence"), F.col("role").alias("_role"))
+        boost = (F.when(role == "booster", F.lit(BOOST_STEP))
+                 .when(role == "dampener", F.lit(-BOOST_STEP))
+                 .otherwise(F.lit(0.0)))
+        negates = F.coalesce(role == "negator", F.lit(False)) | F.lower(word).contains("n't")
+        context = F.when(word.isNotNull(), F.struct(
+            F.col("_valence").isNotNull().alias("in_lexicon"), is_all_caps(word).alias("caps"),
+            boost.alias("boost"), negates.alias("negates")))
+        tokens = (tokens.join(known, F.lower(word) == F.col("_key"), "left")
+                  .withColumn(f"p{i}", context).drop("_key", "_valence", "_role", f"w{i}"))
 
     scored = (F.col("valence").isNotNull()
-              & ~F.coalesce(role.isin("booster", "dampener"), F.lit(False))
-              & ~((F.col("key") == "kind") & F.coalesce(F.col("next_key") == "of", F.lit(False))))
+              & ~F.coalesce(F.col("role").isin("booster", "dampener"), F.lit(False))
+              & ~((F.col("key") == "kind") & F.coalesce(F.lower("next") == "of", F.lit(False))))
 
     # Each rule step reads the previous step's valence several times, so the
     # steps are staged as successive columns; nesting them as one expression
@@ -146,7 +148,7 @@ def score_headlines(headlines: DataFrame, lexicon: DataFrame, modifiers: DataFra
                                    .otherwise(v))
 
     cpos = F.col("contrast_pos")
-    weight = (F.when(cpos.isNull(), F.lit(1.0))
+    weight = (F.when(F.coalesce(cpos, F.lit(-1)) < 0, F.lit(1.0))
               .when(F.col("pos") < cpos, F.lit(BEFORE_CONTRAST))
               .when(F.col("pos") > cpos, F.lit(AFTER_CONTRAST))
               .otherwise(F.lit(1.0)))
