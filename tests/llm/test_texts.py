@@ -128,6 +128,11 @@ def test_leaks(spark, block_words):
     assert {(r.doc_id, r.item_id) for r in found} == want
     assert decontaminate.drop_leaks(docs, bench).count() == len(rows) - len(want)
     assert decontaminate.drop_leaks(docs, bench.limit(0)).count() == len(rows)
+    # Each row counts by its own text, whatever its id.
+    leak, clean = " ".join(items[0][1]), " ".join(text(200))
+    same = spark.createDataFrame([(None, leak), (None, clean), (1, leak), (1, clean)], "doc_id bigint, text string")
+    kept = decontaminate.drop_leaks(same, bench, block_words=block_words).collect()
+    assert sorted(((r.doc_id, r.text) for r in kept), key=str) == [(1, clean), (None, clean)]
 
 
 @pytest.mark.parametrize("length", [1, 2, 5, 9, 14, 15, 31, 59])

@@ -5,18 +5,19 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidings.llm.stored import stored
-
 _WORD = re.compile(r"\w+")
 SEED_WORDS = 3
 
+#: An item, the share of its words found, and where the passage starts and ends.
+Leak = tuple[int, float, int, int]
+
 
 def words_of(text: str | None) -> list[str]:
     return _WORD.findall((text or "").lower())
@@ -134,7 +135,9 @@ def _blocks(benchmark: DataFrame, item_col: str, text_col: str, most: int) -> It
         yield block
 
 
-def _leaks_of(docs: DataFrame, items: dict[int, list[str]], similarity: float, id_col: str, text_col: str) -> DataFrame:
+def _searcher(docs: DataFrame, items: dict[int, list[str]], similarity: float,
+              text_col: str) -> Callable[[str | None], Iterator[Leak]]:
+    """A function that finds ``items`` in a text; their seeds are rare in all of ``docs``."""
     frequency = word_frequencies(docs, frozenset(w for ws in items.values() for w in ws), text_col)
     seeds = rare_seeds(items, frequency, similarity)
     anchor = {g: min(range(len(g)), key=lambda i: (frequency.get(g[i], 0), i)) for g in seeds}
@@ -144,17 +147,10 @@ def _leaks_of(docs: DataFrame, items: dict[int, list[str]], similarity: float, i
     shapes = dict(shapes)
     anchors = frozenset(shapes)
 
-    def searched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for doc, text in zip(batch["id"], batch["text"]):
-                words = words_of(text)
-                if not anchors.isdisjoint(words):
-                    rows += [(doc, *hit) for hit in passages(words)]
-            yield pd.DataFrame(rows, columns=["id", "item", "similarity", "start", "end"]).astype(
-                {"item": "int64", "similarity": "float64", "start": "int32", "end": "int32"})
-
-    def passages(words: list[str]) -> Iterator[tuple[int, float, int, int]]:
+    def search(text: str | None) -> Iterator[Leak]:
+        words = words_of(text)
+        if anchors.isdisjoint(words):
+            return
         starts = defaultdict(set)
         for i, word in enumerate(words):
             for back, width in shapes.get(word, ()):
@@ -180,14 +176,40 @@ def _leaks_of(docs: DataFrame, items: dict[int, list[str]], similarity: float, i
             if best is not None and best[0] >= similarity:
                 yield item, *best
 
+    return search
+
+
+def _leaks_of(docs: DataFrame, items: dict[int, list[str]], similarity: float, id_col: str, text_col: str) -> DataFrame:
+    search = _searcher(docs, items, similarity, text_col)
+
+    def searched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [(doc, *leak) for doc, text in zip(batch["id"], batch["text"]) for leak in search(text)]
+            yield pd.DataFrame(rows, columns=["id", "item", "similarity", "start", "end"]).astype(
+                {"item": "int64", "similarity": "float64", "start": "int32", "end": "int32"})
+
     return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
             .mapInPandas(searched, f"id {docs.schema[id_col].dataType.simpleString()}, item bigint, "
                                    "similarity double, start int, end int")
             .withColumnsRenamed({"id": id_col, "item": "item_id"}))
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents in which no benchmark item was found, unchanged."""
-    leaks = stored(find_leaks(docs, benchmark, id_col=id_col, text_col=text_col)
-                   .select(F.col(id_col).alias("_leak")).dropna().distinct(), "leaks")
-    return docs.join(leaks, F.col(id_col) == F.col("_leak"), "left_anti")
+def _is_clean(text: Column, search: Callable[[str | None], Iterator[Leak]]) -> Column:
+    @F.pandas_udf("boolean")
+    def clean(texts: pd.Series) -> pd.Series:
+        return pd.Series([next(search(t), None) is None for t in texts], dtype=bool)
+
+    return clean(text)
+
+
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, text_col: str = "text",
+               item_col: str = "item_id", item_text_col: str = "text", block_words: int = 2_000_000) -> DataFrame:
+    """The documents in which no benchmark item is found, unchanged.
+
+    Finds what ``find_leaks`` finds, but judges each row by its own text, so null
+    and repeated ids don't matter. Null and empty texts stay.
+    """
+    kept = docs
+    for block in _blocks(benchmark, item_col, item_text_col, block_words):
+        kept = kept.filter(_is_clean(F.col(text_col), _searcher(docs, block, similarity, text_col)))
+    return kept
