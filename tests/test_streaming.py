@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,8 +14,10 @@ from tidings import jobs
 from tidings.operators import sentiment as snt
 from tidings.operators import terms as trm
 from tidings.operators import trends as trd
+from tidings.operators import versions as ver
 from tidings.operators import wire
 from tidings.sources import tables as tb
+from tidings.streaming import current_counts as live
 from tidings.streaming import wire_ingest as ing
 
 
@@ -139,3 +142,37 @@ def test_feed_in_part_files_that_keep_arriving(spark, odd_dir, feed):
             if not os.path.exists(f"{parts}/{os.path.basename(chunk)}"):
                 os.symlink(chunk, f"{parts}/{os.path.basename(chunk)}")
         assert _rows(jobs.wire_stream_ingest(spark, folder)) == _rows(_expected(spark, folder))
+
+
+def _plain_current_counts(spark, folder):
+    """Category counts from plain loops: corrections overrule wire lines, which overrule the archive."""
+    current = {}
+    archive = ver.current_versions(tb.articles(spark, folder), wire.kept_records(tb.wire_lines(spark, folder)).limit(0))
+    for rows in (archive, *(wire.kept_records(tb.wire_lines(spark, folder, n)).orderBy("line_id")
+                            for n in ("wire_lines", "wire_corrections"))):
+        for r in rows.where("article_id is not null").collect():
+            current[r["article_id"]] = r["category"] if r["publish_date"] else None
+    return sorted(Counter(c for c in current.values() if c is not None).items())
+
+
+def test_current_counts_with_late_files_and_replays(spark, odd_dir):
+    root, src = tempfile.mkdtemp(prefix="counts-"), {}
+    for name in ("wire_lines", "wire_corrections"):
+        src[name] = tempfile.mkdtemp(prefix=f"{name}-")
+    feeds = lambda: [ing.read_wire_stream(spark, folder, "*.parquet", max_files_per_trigger=1) for folder in src.values()]
+    counts = lambda: _rows(live.run_current_counts(spark, root, tb.articles(spark, odd_dir), feeds()))
+    # The later half of each feed comes first, and resends may come before the line that they repeat.
+    for part in (1, 0):
+        for name, folder in src.items():
+            table = pq.read_table(tb.table_path(odd_dir, name)).sort_by("line_id")
+            half = table.num_rows // 2
+            pq.write_table(table.slice(half * part, table.num_rows if part else half), f"{folder}/part-{1 - part}.parquet")
+        got = counts()
+    assert got == _plain_current_counts(spark, odd_dir)
+    # The last batch stops before it is committed, and runs again.
+    commits = f"{root}/_checkpoint/commits"
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        if os.path.exists(f"{commits}/{name}"):
+            os.remove(f"{commits}/{name}")
+    assert counts() == got

@@ -31,6 +31,7 @@ from tidings.plans import incremental as inc
 from tidings.session import fresh_work_dir
 from tidings.sources import tables as tb
 from tidings.sources.sinks import ParquetTarget
+from tidings.streaming import current_counts as live
 from tidings.streaming import wire_ingest as stream
 
 # ---------------------------------------------------------------- cleaning
@@ -510,3 +511,9 @@ def wire_stream_busiest_days(spark: SparkSession, folder: str) -> DataFrame:
 def wire_stream_top_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming word-cloud terms of the wire headlines."""
     return stream.top_terms(spark, _ingested(spark, folder))
+
+
+def wire_stream_current_category_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming per-category counts over current versions: archive, wire feed and corrections."""
+    feeds = [stream.read_wire_stream(spark, folder, f"{name}.parquet") for name in ("wire_lines", "wire_corrections")]
+    return live.run_current_counts(spark, fresh_work_dir(spark, "current-counts"), tb.articles(spark, folder), feeds)

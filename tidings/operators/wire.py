@@ -32,9 +32,10 @@ def _parsed(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_obj", obj)
 
 
-def _fields(df: DataFrame) -> DataFrame:
+def _fields(df: DataFrame, *also: str) -> DataFrame:
     o = F.col("_obj")
     return df.select(
+        *also,
         "line_id", "arrived_at", "feed_file",
         J.member_bigint(o, "id").alias("article_id"),
         J.member_string(o, "link").alias("link"),
@@ -43,9 +44,9 @@ def _fields(df: DataFrame) -> DataFrame:
         J.member_day(o, "date").alias("publish_date"))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """One record per JSON-object line, resends included."""
-    return _fields(_parsed(lines).where(F.col("_obj").isNotNull()))
+def parse_lines(lines: DataFrame, *also: str) -> DataFrame:
+    """One record per JSON-object line, resends included; columns ``also`` come first."""
+    return _fields(_parsed(lines).where(F.col("_obj").isNotNull()), *also)
 
 
 def quarantine(lines: DataFrame) -> DataFrame:

@@ -5,9 +5,9 @@ The stream reads raw wire lines (declared schema) and, in each micro-batch:
 1. quarantines lines that are not exactly one JSON object (never failing the
    stream on a bad line);
 2. drops resends. In the stream this happens before the batch work, in a
-   stateful operator keyed by a SHA-256 of the line text: the state store
-   remembers every line text already kept, and within a batch the copy with
-   the smallest ``line_id`` is kept. Lookups touch only the batch's own keys,
+   streaming aggregate keyed by a SHA-256 of the line text: the state store
+   remembers every line already kept, and within a batch the copy with the
+   smallest ``line_id`` is kept. Lookups touch only the batch's own keys,
    so the cost per batch does not grow with the history. (``WireIngest`` can
    also run on raw batches: then copies inside a batch are reduced with a
    partial aggregate and earlier batches are consulted through a seen-line
@@ -71,44 +71,24 @@ def read_wire_stream(spark: SparkSession, folder: str, file_name: str = "wire_li
     return reader.option("pathGlobFilter", file_name).parquet(folder)
 
 
-# Per line text: whether a copy of it has already been kept.
-FIRST_SEEN_STATE = "seen boolean"
-_LINE_COLUMNS = [f.name for f in WIRE_LINE.fields]
-
-
-def _keep_first_copy(key, frames, state):
-    """The smallest-``line_id`` copy of a line text in the first batch holding it.
-
-    Copies in later batches have larger ``line_id`` (the feed is read in
-    arrival order) and are dropped.
-    """
-    if state.exists:
-        return
-    best = None
-    for pdf in frames:
-        if len(pdf):
-            row = pdf.loc[[pdf["line_id"].idxmin()]]
-            if best is None or row["line_id"].iat[0] < best["line_id"].iat[0]:
-                best = row
-    if best is not None:
-        state.update((True,))
-        yield best[_LINE_COLUMNS]
-
-
 def first_copies_stream(lines: DataFrame) -> DataFrame:
-    """A wire-line stream without resends of JSON-object lines.
+    """A wire-line stream without resends of JSON-object lines, for output mode ``update``.
 
-    Lines that are not a JSON object bypass the deduplication, so every copy
-    of a bad line still reaches the quarantine.
-    """
-    from pyspark.sql.streaming.state import GroupStateTimeout
+    An aggregate per line text keeps its smallest copy and the times of the first
+    and the latest batch that held one. A text is new in the batch in which both
+    are the same; Spark gives a replayed batch its first time again. Copies in
+    later batches have larger ``line_id`` (the feed is read in arrival order).
 
+    Lines that are not a JSON object bypass the aggregate, so every copy of a bad
+    line still reaches the quarantine.
+    """
     is_object = J.json_object("line").isNotNull()
     firsts = (lines.where(is_object)
-              .withColumn("_line_key", F.sha2("line", 256))
-              .groupBy("_line_key")
-              .applyInPandasWithState(_keep_first_copy, WIRE_LINE, FIRST_SEEN_STATE, "append",
-                                      GroupStateTimeout.NoTimeout))
+              .withColumn("_at", F.current_timestamp())
+              .groupBy(F.unhex(F.sha2("line", 256)).alias("_key"))
+              .agg(F.min(F.struct(*WIRE_LINE.names)).alias("f"),
+                   F.min("_at").alias("_first"), F.max("_at").alias("_latest"))
+              .where("_first = _latest").select("f.*"))
     return firsts.unionByName(lines.where(~is_object))
 
 
@@ -192,7 +172,7 @@ def run_ingest(spark: SparkSession, stream: DataFrame, paths: IngestPaths, lexic
     Returns the ``StreamingQuery`` (already finished when ``once``).
     """
     step = WireIngest(spark, paths, lexicon, modifiers, stop_words, late_after_hours, deduplicated=True)
-    writer = (first_copies_stream(stream).writeStream
+    writer = (first_copies_stream(stream).writeStream.outputMode("update")
               .foreachBatch(step)
               .option("checkpointLocation", paths.checkpoint))
     if once:
