@@ -2,17 +2,16 @@
 
 The published article table holds one row per article id: the current
 version (``operators.versions``) when it has a valid publish day, scored.
-A refresh compares the new state with the published one by article id:
+A refresh compares the current versions with the published ones by article id:
 
 * ids whose row changed or that are new are updates,
 * ids that vanished (their current version became undated) are removals.
 
-When there is nothing to change the tables are left untouched, so rerunning
-without new input changes nothing. Otherwise the article table is rewritten
-from the recomputed state, then ``category_stats`` is rewritten from it. The
-new state is computed from the inputs only, never from the table being
-replaced, so a run stopped at any point and restarted converges to the same
-tables.
+Only changed articles are scored, and only the parts of the table that hold
+them are written; then ``category_stats`` is rewritten from the table. When
+there is nothing to change, all tables are left untouched. A changed lexicon
+scores every article anew. The comparison is with the inputs each time, so a run
+stopped at any point and restarted converges to the same tables.
 """
 
 from __future__ import annotations
@@ -25,9 +24,15 @@ from pyspark.sql import functions as F
 from tidings.operators import categories as cat
 from tidings.operators import sentiment as snt
 from tidings.operators.versions import current_versions
+from tidings.session import ensure_checkpoint_dir
+from tidings.sources.parts import PartedTable
+from tidings.sources.sinks import ParquetTarget
 
 ARTICLE_TABLE = "articles_current"
+ARTICLE_SCHEMA = ("article_id bigint, headline string, category string, publish_date date, sentiment double, "
+                  "sentiment_label string, rules bigint")
 COLUMNS = ["article_id", "headline", "category", "publish_date", "sentiment", "sentiment_label"]
+FACTS = ["headline", "category", "publish_date"]
 
 
 @dataclass
@@ -38,15 +43,28 @@ class RefreshResult:
     removed: int
 
 
+def article_table(target: ParquetTarget) -> PartedTable:
+    """The published articles; ``rules`` tells with which lexicon a row was scored."""
+    return PartedTable(target, ARTICLE_TABLE, "article_id", ARTICLE_SCHEMA)
+
+
+def _current(articles: DataFrame, wire_records: DataFrame) -> DataFrame:
+    return (current_versions(articles, wire_records).where(F.col("publish_date").isNotNull())
+            .select("article_id", *FACTS))
+
+
+def _scored(current: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
+    scores = snt.score_headlines(current.select("headline"), lexicon, modifiers)
+    return snt.attach_scores(current, scores).select(*COLUMNS)
+
+
 def current_scored(articles: DataFrame, wire_records: DataFrame, lexicon: DataFrame,
                    modifiers: DataFrame) -> DataFrame:
     """Dated current versions, one per id, with their headline scores."""
-    current = current_versions(articles, wire_records).where(F.col("publish_date").isNotNull())
-    scores = snt.score_headlines(current.select("headline"), lexicon, modifiers)
-    return snt.attach_scores(current, scores).select(*COLUMNS)
+    return _scored(_current(articles, wire_records), lexicon, modifiers)
 
 
-def _stats_match(spark: SparkSession, target, published: DataFrame) -> bool:
+def _stats_match(spark: SparkSession, target: ParquetTarget, published: DataFrame) -> bool:
     """Whether ``category_stats`` counts the published articles."""
     if not target.exists(spark, "category_stats"):
         return False
@@ -54,39 +72,44 @@ def _stats_match(spark: SparkSession, target, published: DataFrame) -> bool:
     return want.exceptAll(have).isEmpty() and have.exceptAll(want).isEmpty()
 
 
-def changes(new: DataFrame, old: DataFrame) -> DataFrame:
-    """Ids to update or remove: ``article_id, action``."""
-    fp_cols = [c for c in COLUMNS if c != "article_id"]
-    fp = F.sha2(F.to_json(F.struct(*fp_cols)), 256)
-    n = new.select("article_id", fp.alias("n_sha"))
-    o = old.select("article_id", fp.alias("o_sha"))
-    j = n.join(o, "article_id", "full_outer")
-    action = (F.when(F.col("o_sha").isNull(), F.lit("insert"))
-              .when(F.col("n_sha").isNull(), F.lit("remove"))
-              .when(F.col("n_sha") != F.col("o_sha"), F.lit("update")))
-    return j.select("article_id", action.alias("action")).where(F.col("action").isNotNull())
+def _rules(lexicon: DataFrame, modifiers: DataFrame) -> int:
+    """A number that changes with the words that decide scores."""
+    digest = lambda df: df.agg(F.coalesce(F.bit_xor(F.xxhash64(*sorted(df.columns))), F.lit(0))).first()[0]
+    return digest(lexicon) ^ (digest(modifiers) >> 1)
+
+
+def changes(new: DataFrame, old: DataFrame, rules: int) -> DataFrame:
+    """Articles to insert, update or remove: ``article_id``, the new facts and ``action``."""
+    was = old.select("article_id", F.struct(*FACTS, "rules").alias("was"))
+    now = new.select("article_id", F.struct(*FACTS, F.lit(rules).cast("bigint").alias("rules")).alias("now"))
+    action = (F.when(F.col("was").isNull(), "insert").when(F.col("now").isNull(), "remove")
+              .when(F.col("was") != F.col("now"), "update"))
+    return (now.join(was, "article_id", "full_outer").withColumn("action", action).where("action is not null")
+            .select("article_id", *(f"now.{c}" for c in FACTS), "action"))
+
+
+def refresh_articles(spark: SparkSession, articles: DataFrame, wire_records: DataFrame, lexicon: DataFrame,
+                     modifiers: DataFrame, target: ParquetTarget) -> dict[str, int]:
+    """Bring the article table up to date; how many articles were inserted, updated and removed."""
+    table, rules = article_table(target), _rules(lexicon, modifiers)
+    ensure_checkpoint_dir(spark)
+    changed = changes(_current(articles, wire_records), table.read(spark), rules).checkpoint()
+    tally = {r["action"]: r["count"] for r in changed.groupBy("action").count().collect()}  # three rows at most
+    if tally or table.index(spark) is None:
+        parts = {r[0] for r in changed.select(table.part_of()).distinct().collect()}  # one number a part
+        scored = _scored(changed.where("action <> 'remove'"), lexicon, modifiers).withColumn("rules", F.lit(rules))
+        unchanged = table.read(spark, parts).join(changed.select("article_id"), "article_id", "left_anti")
+        table.update(unchanged.unionByName(scored), parts)
+    return tally
 
 
 def refresh(spark: SparkSession, articles: DataFrame, wire_records: DataFrame,
-            lexicon: DataFrame, modifiers: DataFrame, target) -> RefreshResult:
+            lexicon: DataFrame, modifiers: DataFrame, target: ParquetTarget) -> RefreshResult:
     """Bring the published article and category tables up to date."""
-    new = current_scored(articles, wire_records, lexicon, modifiers)
-    if target.exists(spark, ARTICLE_TABLE):
-        old = target.read(spark, ARTICLE_TABLE)
-        tally: dict | None = {r["action"]: r["n"] for r in
-                 changes(new, old).groupBy("action").agg(F.count(F.lit(1)).alias("n")).collect()}
-        if not tally:
-            # A run stopped between the two tables leaves statistics of older articles.
-            if not _stats_match(spark, target, old):
-                target.publish(cat.category_counts(old), "category_stats")
-            return RefreshResult(old, target.read(spark, "category_stats"), 0, 0)
-    else:
-        tally = None
-    target.publish(new, ARTICLE_TABLE)
-    published = target.read(spark, ARTICLE_TABLE)
-    target.publish(cat.category_counts(published), "category_stats")
-    if tally is None:
-        tally = {"insert": published.count()}
-    updated = sum(v for k, v in tally.items() if k in ("insert", "update"))
-    return RefreshResult(published, target.read(spark, "category_stats"), updated,
-                         tally.get("remove") or 0)
+    tally = refresh_articles(spark, articles, wire_records, lexicon, modifiers, target)
+    published = article_table(target).read(spark).select(*COLUMNS)
+    # A run stopped between the two tables leaves statistics of older articles.
+    if tally or not _stats_match(spark, target, published):
+        target.publish(cat.category_counts(published), "category_stats")
+    return RefreshResult(published, target.read(spark, "category_stats"),
+                         tally.get("insert", 0) + tally.get("update", 0), tally.get("remove", 0))

@@ -1,0 +1,59 @@
+"""Tables in parts by a hash of their key, so that an update writes only the parts it changes.
+
+An update writes its parts to a folder of its own and then publishes a small
+index that says in which folder each part is now. Readers follow the last
+complete index, so an update that stops midway changes nothing for them.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Collection
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidings.sources.paths import child_names
+from tidings.sources.sinks import ParquetTarget
+
+
+@dataclass(frozen=True)
+class PartedTable:
+    """The table ``name`` of ``target``, in up to ``parts`` parts by ``key``.
+
+    ``schema`` gives its columns as DDL. ``parts`` must stay the same for the life
+    of the table; choose it so that a part is a few files.
+    """
+
+    target: ParquetTarget
+    name: str
+    key: str
+    schema: str
+    parts: int = 64
+
+    def part_of(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.parts)).cast("int")
+
+    def index(self, spark: SparkSession) -> dict[int, str] | None:
+        """The folder of each part, or None if the table was never written."""
+        if not self.target.exists(spark, f"{self.name}_index"):
+            return None
+        return {r["part"]: r["folder"] for r in self.target.read(spark, f"{self.name}_index").collect()}
+
+    def read(self, spark: SparkSession, only: Collection[int] | None = None) -> DataFrame:
+        """The rows of the table, or of its parts ``only``."""
+        places = [f"{self.target.path(self.name)}/{folder}/part={part}"
+                  for part, folder in (self.index(spark) or {}).items() if only is None or part in only]
+        return spark.read.schema(self.schema).parquet(*places) if places else spark.createDataFrame([], self.schema)
+
+    def update(self, rows: DataFrame, changed: Collection[int] | None = None) -> None:
+        """Replace the parts ``changed`` (by default all) with ``rows``, which belong to them."""
+        spark, home = rows.sparkSession, self.target.path(self.name)
+        last = max((int(f.removeprefix("update-")) for f in child_names(spark, home)), default=0)
+        folder = f"update-{last + 1:09}"
+        (rows.withColumn("part", self.part_of()).repartition("part")
+         .write.partitionBy("part").parquet(f"{home}/{folder}"))
+        written = [int(f.removeprefix("part=")) for f in child_names(spark, f"{home}/{folder}") if f.startswith("part=")]
+        kept = {} if changed is None else {p: f for p, f in (self.index(spark) or {}).items() if p not in changed}
+        index = spark.createDataFrame(list((kept | dict.fromkeys(written, folder)).items()), "part int, folder string")
+        self.target.publish(index.coalesce(1), f"{self.name}_index")
