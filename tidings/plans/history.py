@@ -13,8 +13,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidings.operators.versions import current_versions
+from tidings.session import ensure_checkpoint_dir
+from tidings.sources.parts import PartedTable
+from tidings.sources.sinks import ParquetTarget
 
 HISTORY_TABLE = "article_versions"
+HISTORY_SCHEMA = ("article_id bigint, link string, headline string, category string, publish_date date, "
+                  "source string, line_id bigint, valid_from timestamp, feed int")
 _FIELDS = ["article_id", "link", "headline", "category", "publish_date", "source", "line_id", "valid_from"]
 
 
@@ -30,26 +35,25 @@ def _versions(articles: DataFrame, feeds: Sequence[tuple[str, DataFrame]]) -> Da
     return out
 
 
-def update_history(spark: SparkSession, target, articles: DataFrame,
+def update_history(spark: SparkSession, target: ParquetTarget, articles: DataFrame,
                    feeds: Sequence[tuple[str, DataFrame]]) -> DataFrame:
     """Add the versions that the history table in ``target`` lacks, and return the history.
 
     ``feeds`` lists at least one source name with its parsed records, resends
     left out. A version is known by its article, feed and ``line_id``, so the
-    same input changes nothing. The table holds versions as they came; their
-    numbers and time spans follow from it when it is read.
+    same input changes nothing, and new ones rewrite only the table parts of their
+    articles. The table holds versions as they came; their numbers and time spans
+    follow from it when it is read.
     """
-    found = _versions(articles, feeds)
-    if target.exists(spark, HISTORY_TABLE):
-        known = target.read(spark, HISTORY_TABLE)
-        key = lambda df: [df["article_id"], df["feed"], F.coalesce(df["line_id"], F.lit(-1))]
-        same = [a == b for a, b in zip(key(found), key(known))]
-        new = found.join(known, same, "left_anti")
-        if not new.isEmpty():
-            target.publish(known.unionByName(new), HISTORY_TABLE)
-    else:
-        target.publish(found, HISTORY_TABLE)
-    return with_spans(target.read(spark, HISTORY_TABLE))
+    ensure_checkpoint_dir(spark)
+    table = PartedTable(target, HISTORY_TABLE, "article_id", HISTORY_SCHEMA)
+    key = lambda df: [df["article_id"], df["feed"], F.coalesce(df["line_id"], F.lit(-1))]
+    found, known = _versions(articles, feeds), table.read(spark)
+    new = found.join(known, [a == b for a, b in zip(key(found), key(known))], "left_anti").checkpoint()
+    if not new.isEmpty():
+        parts = {r[0] for r in new.select(table.part_of()).distinct().collect()}  # one number a part
+        table.update(table.read(spark, parts).unionByName(new), parts)
+    return with_spans(table.read(spark))
 
 
 def with_spans(versions: DataFrame) -> DataFrame:

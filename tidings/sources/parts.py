@@ -51,7 +51,8 @@ class PartedTable:
         spark, home = rows.sparkSession, self.target.path(self.name)
         last = max((int(f.removeprefix("update-")) for f in child_names(spark, home)), default=0)
         folder = f"update-{last + 1:09}"
-        (rows.withColumn("part", self.part_of()).repartition("part")
+        # Rebalancing gathers a part in few files, and splits one that a hot key made large.
+        (rows.withColumn("part", self.part_of()).hint("rebalance", F.col("part"))
          .write.partitionBy("part").parquet(f"{home}/{folder}"))
         written = [int(f.removeprefix("part=")) for f in child_names(spark, f"{home}/{folder}") if f.startswith("part=")]
         kept = {} if changed is None else {p: f for p, f in (self.index(spark) or {}).items() if p not in changed}
