@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidings.operators.versions import current_versions
-from tidings.session import ensure_checkpoint_dir
+from tidings.session import stored
 from tidings.sources.parts import PartedTable
 from tidings.sources.sinks import ParquetTarget
 
@@ -45,11 +45,10 @@ def update_history(spark: SparkSession, target: ParquetTarget, articles: DataFra
     articles. The table holds versions as they came; their numbers and time spans
     follow from it when it is read.
     """
-    ensure_checkpoint_dir(spark)
     table = PartedTable(target, HISTORY_TABLE, "article_id", HISTORY_SCHEMA)
     key = lambda df: [df["article_id"], df["feed"], F.coalesce(df["line_id"], F.lit(-1))]
     found, known = _versions(articles, feeds), table.read(spark)
-    new = found.join(known, [a == b for a, b in zip(key(found), key(known))], "left_anti").checkpoint()
+    new = stored(found.join(known, [a == b for a, b in zip(key(found), key(known))], "left_anti"), "new-versions")
     if not new.isEmpty():
         parts = {r[0] for r in new.select(table.part_of()).distinct().collect()}  # one number a part
         table.update(table.read(spark, parts).unionByName(new), parts)

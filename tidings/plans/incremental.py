@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tidings.operators import categories as cat
 from tidings.operators import sentiment as snt
 from tidings.operators.versions import current_versions
-from tidings.session import ensure_checkpoint_dir
+from tidings.session import stored
 from tidings.sources.parts import PartedTable
 from tidings.sources.sinks import ParquetTarget
 
@@ -92,8 +92,7 @@ def refresh_articles(spark: SparkSession, articles: DataFrame, wire_records: Dat
                      modifiers: DataFrame, target: ParquetTarget) -> dict[str, int]:
     """Bring the article table up to date; how many articles were inserted, updated and removed."""
     table, rules = article_table(target), _rules(lexicon, modifiers)
-    ensure_checkpoint_dir(spark)
-    changed = changes(_current(articles, wire_records), table.read(spark), rules).checkpoint()
+    changed = stored(changes(_current(articles, wire_records), table.read(spark), rules), "changed-articles")
     tally = {r["action"]: r["count"] for r in changed.groupBy("action").count().collect()}  # three rows at most
     if tally or table.index(spark) is None:
         parts = {r[0] for r in changed.select(table.part_of()).distinct().collect()}  # one number a part

@@ -7,7 +7,7 @@ so upserting the same input again leaves the table as it is, and a table
 lost mid-write is rebuilt from the inputs to the same rows.
 
 When the merge changes no row the table is not rewritten. Otherwise the
-merged rows are checkpointed to the shared checkpoint folder first, so the
+merged rows are stored in the shared work folder first, so the
 overwrite never reads the files it replaces.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.operators.versions import VERSION_COLUMNS, current_versions
-from tidings.session import ensure_checkpoint_dir
+from tidings.session import stored
 
 CURRENT_TABLE = "current_articles"
 
@@ -40,7 +40,6 @@ def upsert_articles(spark: SparkSession, target, articles: DataFrame, wire_recor
     if old is not None:
         if changed_ids(merged, old).isEmpty():
             return old
-        ensure_checkpoint_dir(spark)
-        merged = merged.checkpoint(eager=True)
+        merged = stored(merged, "merged-articles")
     target.publish(merged, name)
     return target.read(spark, name)

@@ -7,7 +7,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "tidings", master: str | None = None,
@@ -69,6 +69,17 @@ def fresh_work_dir(spark: SparkSession, label: str) -> str:
     return path
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet under ``spark.checkpoint.dir`` and read it back.
+
+    It cuts the lineage: what is built on the result survives lost executors
+    without repeating the work behind it. ``checkpoint()`` would compute ``df`` twice.
+    """
+    path = fresh_work_dir(df.sparkSession, label) + "/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint()`` has a shared folder to write to."""
     root = work_root(spark)
