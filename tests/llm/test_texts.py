@@ -135,6 +135,16 @@ def test_leaks(spark, block_words):
     assert sorted(((r.doc_id, r.text) for r in kept), key=str) == [(1, clean), (None, clean)]
 
 
+@pytest.mark.parametrize("changed", [range(4, 13), range(37, 46), [*range(2, 7), *range(44, 48)]])
+def test_leaks_with_edits_near_an_end(spark, changed):
+    item = [f"w{i}" for i in range(50)]
+    leak = ["changed" if i in changed else w for i, w in enumerate(item)]  # a made-up leak
+    docs = spark.createDataFrame([(1, " ".join(["x"] * 30 + leak + ["y"] * 30))], "doc_id bigint, text string")
+    bench = spark.createDataFrame([(7, " ".join(item))], "item_id bigint, text string")
+    assert [tuple(r) for r in decontaminate.find_leaks(docs, bench).collect()] == [(1, 7, 0.82, 30, 80)]
+    assert decontaminate.drop_leaks(docs, bench).count() == 0
+
+
 @pytest.mark.parametrize("length", [1, 2, 5, 9, 14, 15, 31, 59])
 def test_every_leak_has_a_seed(length):
     rng = random.Random(length)

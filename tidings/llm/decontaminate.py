@@ -69,26 +69,53 @@ def rare_seeds(items: dict[int, list[str]], frequency: dict[str, int],
     return dict(seeds)
 
 
-def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
-    """Smith-Waterman over word numbers: matching words, and the end of the best passage.
+def best_end(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
+    """Smith-Waterman over word numbers: where the best local alignment ends in both.
 
-    A match scores 2, a changed, added or missing word -1. The number of matches
-    rides in the low bits of each score. Returns (score, matches, end).
+    A match scores 2, a changed, added or missing word -1.
     """
-    unit = 1 << 24
-    steps = np.arange(len(passage) + 1) * unit
-    row, best, end = np.zeros(len(passage) + 1, np.int64), 0, 0
-    for word in item:
+    steps = np.arange(len(passage) + 1)
+    row, best, ends = np.zeros(len(passage) + 1, np.int64), 0, (0, 0)
+    for i, word in enumerate(item, 1):
         new = np.zeros_like(row)
-        new[1:] = row[:-1] + np.where(passage == word, 2 * unit + 1, -unit)
-        np.maximum(new, row - unit, out=new)
-        new[new < unit] = 0
-        new = np.maximum.accumulate(new + steps) - steps  # gaps along the passage
-        new[new < unit] = 0
-        row = new
+        new[1:] = row[:-1] + np.where(passage == word, 2, -1)
+        np.maximum(new, row - 1, out=new)
+        np.maximum(new, 0, out=new)
+        row = np.maximum.accumulate(new + steps) - steps  # gaps along the passage
         if row.max() > best:
-            best, end = int(row.max()), int(row.argmax())
-    return best // unit, best % unit, end
+            best, ends = int(row.max()), (i, int(row.argmax()))
+    return ends
+
+
+def in_order(item: list[int], passage: list[int]) -> tuple[int, int]:
+    """How many words of ``item`` stand in ``passage`` in order, and how far into it the last one is.
+
+    The longest common subsequence, with a bit for each word of the item.
+    """
+    places = defaultdict(int)
+    for i, word in enumerate(item):
+        places[word] |= 1 << i
+    full = (1 << len(item)) - 1
+    open_, most, reach = full, 0, 0
+    for j, word in enumerate(passage, 1):
+        if hit := open_ & places.get(word, 0):
+            open_ = ((open_ + hit) | (open_ - hit)) & full
+            if (n := len(item) - open_.bit_count()) > most:
+                most, reach = n, j
+    return most, reach
+
+
+def align(item: list[int], passage: list[int]) -> tuple[int, int, int]:
+    """How many words of the whole item match in order, and where their passage starts and ends.
+
+    The best local alignment places the item. It ends where a run of edits costs
+    more than the words behind it bring, so from there the words are counted to
+    both ends of the item.
+    """
+    i, j = best_end(np.array(item), np.array(passage))
+    before, back = in_order(item[:i][::-1], passage[:j][::-1])
+    after, ahead = in_order(item[i:], passage[j:])
+    return before + after, j - back, j + ahead
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, id_col: str = "doc_id",
@@ -97,7 +124,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, i
     """Documents that hold a benchmark item, whole or edited.
 
     Returns a row per document and item: the id, ``item_id``, ``similarity``
-    (the share of the item's words that align in order with the best passage)
+    (the share of all the item's words that stand in order in the best passage)
     and ``start`` and ``end`` of that passage in words. Every document is
     searched whole.
 
@@ -160,7 +187,7 @@ def _searcher(docs: DataFrame, items: dict[int, list[str]], similarity: float,
             own = items[item]
             slack = len(own) // 4 + 2
             numbers = {w: k for k, w in enumerate(dict.fromkeys(own))}
-            target, best, done = np.array([numbers[w] for w in own]), None, -math.inf
+            target, best, done = [numbers[w] for w in own], None, -math.inf
             for shift in sorted(shifts):
                 if shift + slack <= done:
                     continue
@@ -168,11 +195,10 @@ def _searcher(docs: DataFrame, items: dict[int, list[str]], similarity: float,
                 near = words[low:done + len(own)]
                 if sum(map(set(near).__contains__, own)) / len(own) < similarity:
                     continue  # too few of the item's words stand here, in any order
-                part = np.array([numbers.get(w, -1) for w in near])
-                _, matches, end = align(target, part)
+                matches, start, end = align(target, [numbers.get(w, -1) for w in near])
                 share = matches / len(own)
                 if best is None or share > best[0]:
-                    best = (share, max(low, low + end - len(own)), low + end)
+                    best = (share, low + start, low + end)
             if best is not None and best[0] >= similarity:
                 yield item, *best
 
