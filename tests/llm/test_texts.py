@@ -145,6 +145,17 @@ def test_leaks_with_edits_near_an_end(spark, changed):
     assert decontaminate.drop_leaks(docs, bench).count() == 0
 
 
+def test_leaks_of_items_with_null_and_repeated_ids(spark):
+    texts = [" ".join(f"{c}{i}" for i in range(20)) for c in "abcd"]
+    large = 2 ** 60 + 1
+    bench = spark.createDataFrame(list(zip([None, None, large, large], texts)), "item_id bigint, text string")
+    docs = spark.createDataFrame([*enumerate(texts), (9, "clean")], "doc_id bigint, text string")
+    found = decontaminate.find_leaks(docs, bench).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, None), (1, None), (2, large), (3, large)} and len(found) == 4
+    assert [r.doc_id for r in decontaminate.drop_leaks(docs, bench).collect()] == [9]
+    assert len(list(decontaminate._blocks(bench, "item_id", "text", 1_000))) == 1  # one pass over the documents
+
+
 @pytest.mark.parametrize("length", [1, 2, 5, 9, 14, 15, 31, 59])
 def test_every_leak_has_a_seed(length):
     rng = random.Random(length)

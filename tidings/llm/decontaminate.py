@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 _WORD = re.compile(r"\w+")
 SEED_WORDS = 3
 
-#: An item, the share of its words found, and where the passage starts and ends.
+#: The words of each item, by its number in a block.
+Items = dict[int, list[str]]
+#: An item's number, the share of its words found, and where the passage starts and ends.
 Leak = tuple[int, float, int, int]
 
 
@@ -48,7 +50,7 @@ def unbroken_words(length: int, similarity: float) -> int:
     return max(1, math.ceil(kept / (length - kept + 1)))
 
 
-def rare_seeds(items: dict[int, list[str]], frequency: dict[str, int],
+def rare_seeds(items: Items, frequency: dict[str, int],
                similarity: float = 0.8) -> dict[tuple[str, ...], list[tuple[int, int]]]:
     """Short word sequences that stand for the items, with where they start in them.
 
@@ -131,11 +133,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, i
     The test items go to the executors in blocks of up to about ``block_words``
     words, and all documents are compared with each block, so any benchmark
     fits. Items without words match nothing. Rows with the same id and item
-    give a row each. Null texts count as empty.
+    give a row each, and so do items with the same or a null ``item_id``. Null
+    texts count as empty.
     """
     found = None
-    for block in _blocks(benchmark, item_col, item_text_col, block_words):
-        part = _leaks_of(docs, block, similarity, id_col, text_col)
+    for items, ids in _blocks(benchmark, item_col, item_text_col, block_words):
+        part = _leaks_of(docs, items, ids, similarity, id_col, text_col)
         found = part if found is None else found.unionByName(part)
     if found is None:
         found = docs.sparkSession.createDataFrame(
@@ -143,26 +146,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, i
     return found
 
 
-def _blocks(benchmark: DataFrame, item_col: str, text_col: str, most: int) -> Iterator[dict[int, list[str]]]:
-    """Items and their words, streamed from Spark; a block ends once it has ``most`` words."""
-    block, size = {}, 0
-    rows = benchmark.select(F.col(item_col).cast("bigint"), text_col).dropna().orderBy(item_col, text_col)
+def _blocks(benchmark: DataFrame, item_col: str, text_col: str, most: int) -> Iterator[tuple[Items, list[int | None]]]:
+    """Items by number, and the id of each, streamed from Spark; a block ends once it has ``most`` words."""
+    items, ids, size = {}, [], 0
+    rows = benchmark.select(F.col(item_col).cast("bigint"), text_col).orderBy(item_col, text_col)
     for item, text in rows.toLocalIterator():
-        words = words_of(text)
-        if item in block:  # a repeated id: its texts are separate items of one name
-            yield block
-            block, size = {}, 0
-        if words:
-            block[item] = words
+        if words := words_of(text):
+            items[len(ids)] = words
+            ids.append(item)
             size += len(words)
         if size >= most:
-            yield block
-            block, size = {}, 0
-    if block:
-        yield block
+            yield items, ids
+            items, ids, size = {}, [], 0
+    if items:
+        yield items, ids
 
 
-def _searcher(docs: DataFrame, items: dict[int, list[str]], similarity: float,
+def _searcher(docs: DataFrame, items: Items, similarity: float,
               text_col: str) -> Callable[[str | None], Iterator[Leak]]:
     """A function that finds ``items`` in a text; their seeds are rare in all of ``docs``."""
     frequency = word_frequencies(docs, frozenset(w for ws in items.values() for w in ws), text_col)
@@ -205,14 +205,16 @@ def _searcher(docs: DataFrame, items: dict[int, list[str]], similarity: float,
     return search
 
 
-def _leaks_of(docs: DataFrame, items: dict[int, list[str]], similarity: float, id_col: str, text_col: str) -> DataFrame:
+def _leaks_of(docs: DataFrame, items: Items, ids: list[int | None], similarity: float, id_col: str,
+              text_col: str) -> DataFrame:
     search = _searcher(docs, items, similarity, text_col)
 
     def searched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(doc, *leak) for doc, text in zip(batch["id"], batch["text"]) for leak in search(text)]
-            yield pd.DataFrame(rows, columns=["id", "item", "similarity", "start", "end"]).astype(
-                {"item": "int64", "similarity": "float64", "start": "int32", "end": "int32"})
+            rows = [(doc, ids[item], *place) for doc, text in zip(batch["id"], batch["text"])
+                    for item, *place in search(text)]
+            yield pd.DataFrame(rows, columns=["id", "item", "similarity", "start", "end"], dtype=object).astype(
+                {"item": "Int64", "similarity": "float64", "start": "int32", "end": "int32"})
 
     return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
             .mapInPandas(searched, f"id {docs.schema[id_col].dataType.simpleString()}, item bigint, "
@@ -233,9 +235,9 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, t
     """The documents in which no benchmark item is found, unchanged.
 
     Finds what ``find_leaks`` finds, but judges each row by its own text, so null
-    and repeated ids don't matter. Null and empty texts stay.
+    and repeated ids don't matter, of documents or items. Null and empty texts stay.
     """
     kept = docs
-    for block in _blocks(benchmark, item_col, item_text_col, block_words):
-        kept = kept.filter(_is_clean(F.col(text_col), _searcher(docs, block, similarity, text_col)))
+    for items, _ in _blocks(benchmark, item_col, item_text_col, block_words):
+        kept = kept.filter(_is_clean(F.col(text_col), _searcher(docs, items, similarity, text_col)))
     return kept
