@@ -4,6 +4,8 @@ Documents are dealt to chunks by their id, and cut into fragments in a way that
 depends on the text alone: each window of ``window`` bytes belongs to the
 fragment of its smallest 16-byte hash. Equal windows so meet in one bucket,
 wherever they stand, and a suffix array over the bucket's fragments finds them.
+A phrase that is common in ever different surroundings gives very many fragments
+with one hash. Their windows are dealt out one by one, each by its own content.
 """
 
 from __future__ import annotations
@@ -97,6 +99,15 @@ def _content(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, block: i
     return out
 
 
+def _window_content(data: np.ndarray, at: np.ndarray, window: int) -> np.ndarray:
+    """A 64-bit hash of the ``window`` bytes from each position on."""
+    words = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))  # overlapping, so it needs no memory
+    out = np.zeros(len(at), _U)
+    for step in [*range(0, window - 8, 8), window - 8]:
+        out = _mixed((out ^ words[at + step]) * _U(0x9E3779B97F4A7C15) + _U(1))
+    return out
+
+
 def maximal_repeats(data: bytes, starts: np.ndarray, lengths: np.ndarray,
                     window: int) -> Iterator[tuple[int, np.ndarray]]:
     """Repeats of at least ``window`` bytes in fragments, each with all its occurrences.
@@ -201,23 +212,33 @@ class Chunk:
 
 
 def _sent_keys(docs: pd.DataFrame, window: int, buckets: int) -> Iterator[tuple[int, bytes]]:
-    """A chunk's distinct keys by bucket; the last bit tells those that two of its documents have."""
+    """A chunk's distinct keys by bucket, then how many fragments have each (65,535 stands for more).
+
+    The last bit of a key tells those that two of the chunk's documents have.
+    """
     chunk = Chunk(docs, window, buckets)
     for bucket, part, which in chunk.keys():
         doc = chunk.doc[part]
         low, high = np.full(which.max() + 1, _LAST_ID), np.full(which.max() + 1, -_LAST_ID - 1)
         np.minimum.at(low, which, doc)
         np.maximum.at(high, which, doc)
-        yield bucket, (np.unique(chunk.key[part]) | (low < high)).astype(np.uint32).tobytes()
+        keys = (np.unique(chunk.key[part]) | (low < high)).astype(np.uint32)
+        yield bucket, keys.tobytes() + np.minimum(np.bincount(which), 0xFFFF).astype(np.uint16).tobytes()
+
 
+def _shared_keys(payloads: list[bytes], common: int) -> list[bytes]:
+    """For each chunk's keys of one bucket, two rows of bits.
 
-def _shared_keys(payloads: list[bytes]) -> list[bytes]:
-    """For each chunk's keys of one bucket: a bit for those that another document has as well."""
-    sent = [np.frombuffer(p, np.uint32) for p in payloads]
-    keys = np.concatenate(sent)
+    The first marks keys that another document has as well, the second those
+    with more than ``common`` fragments in all chunks.
+    """
+    sizes = [len(p) // 6 for p in payloads]
+    keys = np.concatenate([np.frombuffer(p, np.uint32, n) for p, n in zip(payloads, sizes)])
+    fragments = np.concatenate([np.frombuffer(p, np.uint16, n, 4 * n) for p, n in zip(payloads, sizes)])
     _, which, times = np.unique(keys & np.uint32(0xFFFFFFFE), return_inverse=True, return_counts=True)
     shared = (times[which] > 1) | (keys & np.uint32(1) > 0)
-    return [np.packbits(part).tobytes() for part in np.split(shared, np.cumsum([len(k) for k in sent])[:-1])]
+    many = np.bincount(which, fragments)[which] > common
+    return [np.packbits(part).tobytes() for part in np.split(np.stack([shared, many]), np.cumsum(sizes)[:-1], axis=1)]
 
 
 def _sent_fragments(docs: pd.DataFrame, shared: dict[int, bytes], window: int,
@@ -226,24 +247,55 @@ def _sent_fragments(docs: pd.DataFrame, shared: dict[int, bytes], window: int,
 
     Of equal fragments only those of the smallest document go out; the others
     are repeats as a whole. So a passage costs one row a chunk, however common.
+    Fragments of common keys go out as windows, to buckets from ``buckets`` on.
     """
     chunk = Chunk(docs, window, buckets)
-    keep = np.zeros(len(chunk.start), bool)
+    keep, many = np.zeros((2, len(chunk.start)), bool)
     for bucket, part, which in chunk.keys():
         if bucket in shared:
-            keep[part] = np.unpackbits(np.frombuffer(shared[bucket], np.uint8)).astype(bool)[which]
+            count = int(which.max()) + 1
+            bits = np.unpackbits(np.frombuffer(shared[bucket], np.uint8), count=2 * count).astype(bool)
+            keep[part], many[part] = bits[:count][which], bits[count:][which]
     kept = np.flatnonzero(keep)
     _, least = _smallest(_content(chunk.data, chunk.start[kept], chunk.length[kept]), chunk.doc[kept])
     later = kept[chunk.doc[kept] > least]
     if len(later):
         yield -1, _pack(b"", chunk.start[later], chunk.length[later])
     kept = kept[chunk.doc[kept] == least]
+    yield from _sent_windows(chunk, kept[many[kept]], window, buckets)
+    kept = kept[~many[kept]]
     for bucket, part in _groups(chunk.bucket[kept]):
         part = kept[part]
         text = chunk.data[_spread(chunk.start[part], chunk.length[part])].tobytes()
         yield bucket, _pack(text, chunk.start[part], chunk.length[part], chunk.doc[part], chunk.key[part])
 
 
+def _sent_windows(chunk: Chunk, fragments: np.ndarray, window: int, buckets: int) -> Iterator[tuple[int, bytes]]:
+    """The windows of ``fragments`` by their content; equal ones are merged like fragments."""
+    if not len(fragments):
+        return
+    windows = chunk.length[fragments] - window + 1
+    at, doc = _spread(chunk.start[fragments], windows), np.repeat(chunk.doc[fragments], windows)
+    content = _window_content(chunk.data, at, window)
+    _, least = _smallest(content, doc)
+    later = doc > least
+    if later.any():
+        yield -1, _pack(b"", at[later], np.full(int(later.sum()), window))
+    at, doc, content = at[~later], doc[~later], content[~later]
+    for bucket, part in _groups((content % _U(buckets)).astype(np.int64)):
+        yield buckets + bucket, _pack(b"", at[part], doc[part], content[part])
+
+
+def _repeated_windows(chunks: list[int], payloads: list[bytes], window: int) -> Iterator[tuple[int, bytes]]:
+    """The windows of one bucket that an earlier document has too, by chunk."""
+    parts = [_unpack(p)[1:] for p in payloads]
+    chunk = np.repeat(chunks, [len(p[0]) for p in parts])
+    at, doc, content = (np.concatenate(x) for x in zip(*parts))
+    later = np.flatnonzero(doc > _smallest(content, doc)[1])
+    for number, part in _groups(chunk[later]):
+        yield number, _pack(b"", at[later[part]], np.full(len(part), window))
+
+
 def _repeated(chunks: list[int], payloads: list[bytes], window: int) -> Iterator[tuple[int, bytes]]:
     """The repeated ranges among one bucket's fragments, by chunk."""
     parts = [_unpack(p) for p in payloads]
@@ -301,7 +353,7 @@ def _without(docs: pd.DataFrame, ranges: list[bytes]) -> Iterator[tuple]:
 
 
 def repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "doc_id", text_col: str = "text",
-                      chunk_bytes: int = 8 << 20, keep_text: bool = True) -> DataFrame:
+                      chunk_bytes: int = 8 << 20, keep_text: bool = True, common: int = 10_000) -> DataFrame:
     """Find each byte covered by a ``window``-byte string that an earlier document has too.
 
     Earlier means a smaller id; overlaps count, and strings are judged on the
@@ -316,6 +368,9 @@ def repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "doc_id",
     3. In each bucket a suffix array over what still differs finds the repeats,
        and their ranges go back to the chunks.
 
+    A key with more than ``common`` fragments would fill one bucket. Its windows
+    are spread over all buckets instead, where equal ones meet.
+
     Null and empty texts have no bytes. Rows with a null id come last. Rows
     repeated with the same id don't remove each other. ``window`` is 16 at least.
     """
@@ -330,7 +385,7 @@ def repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "doc_id",
         return pd.DataFrame([(b, key[0], p) for b, p in _sent_keys(part, window, n)], columns=["bucket", "chunk", "payload"])
 
     def shared(part: pd.DataFrame) -> pd.DataFrame:
-        return part.assign(payload=_shared_keys(part["payload"].tolist()))
+        return part.assign(payload=_shared_keys(part["payload"].tolist(), common))
 
     def fragments(key: tuple, part: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         sent = _sent_fragments(part, dict(zip(known["bucket"], known["payload"])), window, n) if len(part) else ()
@@ -340,7 +395,8 @@ def repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "doc_id",
     def ranges(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
         if key[0] < 0:  # settled in the chunk
             return part[["chunk", "payload"]]
-        return pd.DataFrame(list(_repeated(part["chunk"].tolist(), part["payload"].tolist(), window)),
+        find = _repeated if key[0] < n else _repeated_windows
+        return pd.DataFrame(list(find(part["chunk"].tolist(), part["payload"].tolist(), window)),
                             columns=["chunk", "payload"])
 
     def cleaned(part: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
