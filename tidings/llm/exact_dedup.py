@@ -24,6 +24,24 @@ def squeezed(text: Column) -> Column:
     return out
 
 
+def _rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Id, length, text without whitespace and its digest, for each document."""
+    squeezed_rows = docs.select(
+        F.col(id_col).cast("bigint").alias("_id"),
+        F.char_length(F.coalesce(F.col(text_col), F.lit(""))).alias("_chars"),
+        squeezed(F.col(text_col)).alias("_text"))
+    return squeezed_rows.select("_id", "_chars", "_text", F.sha2("_text", 256).alias("_digest"))
+
+
+def _groups(rows: DataFrame, salts: int) -> DataFrame:
+    """The digest, text, best rank and size of each group of equal texts."""
+    by_salt = (rows.select("_digest", "_text", _rank("_chars", "_id").alias("_rank"),
+                           F.pmod(F.spark_partition_id(), F.lit(salts)).alias("_salt"))
+               .groupBy("_digest", "_salt", "_text")
+               .agg(F.max("_rank").alias("_rank"), F.count(F.lit(1)).alias("_n")))
+    return by_salt.groupBy("_digest", "_text").agg(F.max("_rank").alias("_rank"), F.sum("_n").alias("group_size"))
+
+
 def _rank(n_chars: str, doc_id: str) -> Column:
     return F.expr(f"cast({n_chars} as decimal(11,0)) * cast({_ID_SPAN} as decimal(20,0)) "
                   f"+ coalesce(cast({_ID_TOP} as decimal(20,0)) - cast({doc_id} as decimal(20,0)), 0)")
@@ -53,20 +71,9 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     id count each and are all marked as kept if that id stays. A null id loses
     to any other. Other columns of ``docs`` are ignored.
     """
-    squeezed_rows = docs.select(
-        F.col(id_col).cast("bigint").alias("_id"),
-        F.char_length(F.coalesce(F.col(text_col), F.lit(""))).alias("_chars"),
-        squeezed(F.col(text_col)).alias("_text"))
-    rows = squeezed_rows.select("_id", "_chars", "_text", F.sha2("_text", 256).alias("_digest"))
-
-    by_salt = (rows.select("_digest", "_text", _rank("_chars", "_id").alias("_rank"),
-                           F.pmod(F.spark_partition_id(), F.lit(salts)).alias("_salt"))
-               .groupBy("_digest", "_salt", "_text")
-               .agg(F.max("_rank").alias("_rank"), F.count(F.lit(1)).alias("_n")))
-    groups = (by_salt.groupBy("_digest", "_text")
-              .agg(F.max("_rank").alias("_rank"), F.sum("_n").alias("group_size"))
-              .select("_digest", F.xxhash64("_text").alias("_check"), "group_size",
-                      _ranked_id("_rank").alias("keep_id")))
+    rows = _rows(docs, id_col, text_col)
+    groups = _groups(rows, salts).select("_digest", F.xxhash64("_text").alias("_check"), "group_size",
+                                         _ranked_id("_rank").alias("keep_id"))
 
     # Texts stay behind here: rows find their group by SHA-256 and XXH64 together.
     members = rows.select("_id", "_digest", F.xxhash64("_text").alias("_check"))
@@ -76,7 +83,14 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                     F.col("_digest").alias("text_sha256")))
 
 
-def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that stay, with their own columns; one row per id."""
-    kept = duplicate_groups(docs, id_col, text_col).filter("kept").select(id_col)
-    return keep_documents(docs, kept, id_col)
+def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                    salts: int = 32) -> DataFrame:
+    """One document of each group of equal texts, with its own columns.
+
+    It is the longest, then the one with the smallest id. Documents are told
+    apart by text and id together, so null and repeated ids lose no text.
+    """
+    key = lambda digest, rank: F.concat_ws(":", digest, rank.cast("string"))
+    best = _groups(_rows(docs, id_col, text_col), salts).select(key(F.col("_digest"), F.col("_rank")))
+    rank = _rank(f"char_length(coalesce(`{text_col}`, ''))", f"cast(`{id_col}` as bigint)")
+    return keep_documents(docs, key(F.sha2(squeezed(F.col(text_col)), 256), rank), best)

@@ -104,10 +104,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Null and empty texts have fingerprint 0 and are linked like any other.
     Rows with a null id are given a component of the others they match.
     """
+    return _members(docs.select(F.col(id_col).cast("bigint").alias("_id"), F.col(text_col).alias("_text")),
+                    words, max_bits, pivots).select(
+        F.col("_id").alias(id_col), F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def _members(docs: DataFrame, words: int, max_bits: int, pivots: int = 8) -> DataFrame:
+    """The columns of ``docs`` but ``_text``, with ``fp``, ``component`` (a fingerprint) and ``component_id``."""
     if max_bits % 2 or not 0 <= max_bits <= 4:
         raise ValueError("max_bits must be 0, 2 or 4")
-    prints = stored(docs.select(F.col(id_col).cast("bigint").alias("_id"),
-                                fingerprint_column(F.col(text_col), words).alias("fp")), "fingerprints")
+    prints = stored(docs.withColumn("fp", fingerprint_column(F.col("_text"), words)).drop("_text"), "fingerprints")
     points = prints.groupBy("fp").agg(F.min("_id").alias("first_id"))
     masks = F.array(*map(F.lit, _flips(64, max_bits // 2)))
     meeting = (possible_partners(points.select("fp"), max_bits, pivots)
@@ -119,14 +125,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     named = (points.join(linked, F.col("fp") == F.col("node"), "left")
              .select("fp", "first_id", F.coalesce("component", "fp").alias("component")))
     names = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    of_point = named.join(names, "component").select("fp", "component_id")
-    return prints.join(of_point, "fp").select(
-        F.col("_id").alias(id_col), F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+    return prints.join(named.join(names, "component").select("fp", "component", "component_id"), "fp")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 3,
                          max_bits: int = 2) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest id."""
-    first = near_duplicates(docs, id_col, text_col, words, max_bits).filter(
-        F.col(id_col).eqNullSafe(F.col("component_id"))).select(id_col)
-    return keep_documents(docs, first, id_col)
+    """One document of each near-duplicate group, the one with the smallest id.
+
+    Documents are told apart by id and text together, so null and repeated ids
+    lose no group.
+    """
+    key = F.concat_ws(":", F.coalesce(F.col(id_col).cast("bigint").cast("string"), F.lit("null")),
+                      F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256))
+    rows = docs.select(F.col(id_col).cast("bigint").alias("_id"), F.col(text_col).alias("_text"), key.alias("_own"))
+    first = (_members(rows, words, max_bits).filter(F.col("_id").eqNullSafe(F.col("component_id")))
+             .groupBy("component").agg(F.min("_own").alias("_own")))
+    return keep_documents(docs, key, first.select("_own"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings.session import fresh_work_dir
@@ -19,13 +19,11 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def keep_documents(docs: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
-    """One row of ``docs`` for each id in the only column of ``ids``, null included.
+def keep_documents(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each value in the only column of ``wanted``.
 
-    Null is matched as a value of its own, so that one shuffle of the documents
-    serves both the selection and the removal of repeated rows.
+    ``key`` gives the value of a row and is never null. One shuffle of the
+    documents serves both the selection and the removal of repeated rows.
     """
-    key = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("null")).alias("_key")
-    wanted = ids.select(key(ids.columns[0]))
-    return (docs.select("*", key(id_col)).join(wanted, "_key", "left_semi")
+    return (docs.withColumn("_key", key).join(wanted.toDF("_key"), "_key", "left_semi")
             .dropDuplicates(["_key"]).select(*(F.col(f"`{c}`") for c in docs.columns)))
