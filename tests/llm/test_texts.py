@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
-from tidings.llm import decontaminate, jobs, licences, pii, token_counts, toxicity
+from tidings.llm import decontaminate, jobs, licence_texts, licences, pii, token_counts, toxicity
 
 BASE = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
         "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
@@ -62,6 +62,15 @@ def test_licences(spark):
                    6: ("LicenseRef-Proprietary", ["LicenseRef-Proprietary"])}
 
 
+def test_long_licences(spark):
+    names = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
+    texts = {n: t for n, _, t in reversed(licence_texts.long_texts())}
+    rows = [(i, " ".join(texts[n].split("  "))) for i, n in enumerate(names)]
+    rows.append((10, texts["Apache-2.0"].partition("END OF TERMS")[0] + "END OF TERMS AND CONDITIONS\n"))
+    got = licences.find_licences(spark.createDataFrame(rows, "doc_id bigint, text string")).orderBy("doc_id")
+    assert [r.licence for r in got.collect()] == names + ["Apache-2.0"]
+
+
 def test_token_counts_equal_the_tokenizer(small_dir, spark):
     pieces = token_counts.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     low = min(s for _, s in pieces)

@@ -1,4 +1,9 @@
-"""Licence texts and notices that the licence scan knows, by SPDX identifier."""
+"""Licence texts and notices that the licence scan knows, by SPDX identifier.
+
+Short ones stand here, long ones in the folder ``licence_files``.
+"""
+
+from importlib.resources import files
 
 _NO_WARRANTY_MIT = """
 THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
@@ -79,3 +84,15 @@ the License for the specific language governing permissions and limitations unde
     ("CC0-1.0", "notice", "Licensed under CC0 1.0."),
     ("LicenseRef-Proprietary", "notice", "All rights reserved."),
 ]
+
+_END = "END OF TERMS AND CONDITIONS"
+
+
+def long_texts() -> list[tuple[str, str, str]]:
+    """The licences in ``licence_files``, like ``KNOWN``: whole, and without the advice after their terms."""
+    found = []
+    for file in sorted(files("tidings.llm").joinpath("licence_files").iterdir(), key=lambda f: f.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text("utf-8")
+        terms, end, _ = text.partition(_END)
+        found += [(name, "text", t) for t in dict.fromkeys([text, terms + end, terms])]
+    return found

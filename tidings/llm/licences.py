@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.llm.licence_texts import KNOWN
+from tidings.llm.licence_texts import KNOWN, long_texts
 from tidings.operators.lookup import bounded_broadcast
 
 #: Spellings that mean the same in a licence, as (pattern, replacement) on lower-case text.
@@ -42,7 +42,7 @@ def _joined(lines: Column) -> Column:
 
 def known_licences(spark: SparkSession) -> DataFrame:
     """The built-in licences: ``licence``, ``kind`` and ``text``."""
-    return spark.createDataFrame(KNOWN, "licence string, kind string, text string")
+    return spark.createDataFrame(KNOWN + long_texts(), "licence string, kind string, text string")
 
 
 def find_licences(docs: DataFrame, known: DataFrame | None = None, id_col: str = "doc_id",
