@@ -62,6 +62,16 @@ def test_licences(spark):
                    6: ("LicenseRef-Proprietary", ["LicenseRef-Proprietary"])}
 
 
+@pytest.mark.parametrize("line", ["Copyright (c) Jane Doe", "Copyright (c) Example, Inc. and its affiliates.", "© Jane Doe",
+                                  " * Copyright © Jane Doe", "Copyright 2020 Jane Doe"])
+def test_licences_with_any_copyright_line(spark, line):  # made-up owners
+    rows = [(n, t.replace("\n", f"\n\n{line}\n\n", 1)) for n, k, t in licences.KNOWN if k == "text" and n != "Apache-2.0"]
+    apache = dict((n, t) for n, _, t in reversed(licence_texts.long_texts()))["Apache-2.0"]
+    rows.append(("Apache-2.0", apache.replace("Copyright [yyyy] [name of copyright owner]", line)))
+    got = licences.find_licences(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert len(got) == 6 and all(r.licence == r.doc_id for r in got)
+
+
 def test_long_licences(spark):
     names = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
     texts = {n: t for n, _, t in reversed(licence_texts.long_texts())}

@@ -17,14 +17,16 @@ SPELLINGS = [
     ("https:", "http:"),
     ("&", " and "),
 ]
-_COPYRIGHT_LINE = r"(?m)^\W*(?:copyright|\(c\)|©)\W.*[0-9]{4}.*$"
+# The bare word and "(c)" also begin wrapped lines and list items of licences, so these need a year.
+_COPYRIGHT_LINE = (r"(?m)^\W*(?:(?:copyright[ \t]*(?:\(c\)|©)|©).*"
+                   r"|(?:copyright|\(c\))\W.*(?:[0-9]{4}|\[yyyy\]).*)$")
 
 
 def canonical(text: Column) -> Column:
     """``text`` in the form in which licences are compared, with its line ends.
 
     Lower case, one spelling for equivalent words, no copyright lines (those
-    that name a year), and every run of other characters than letters and
+    that have the sign or name a year), and every run of other characters than letters and
     digits as one blank. A line keeps its own place; blank lines may remain.
     """
     out = F.lower(F.coalesce(text, F.lit("")))
