@@ -52,6 +52,22 @@ def test_span_model_on_fresh_examples(spark):
     assert [r.text for r in pii.redact(docs, model).orderBy("doc_id").collect()] == [None, "", "mail [email] now"]
 
 
+def test_secrets_are_redacted_to_their_end(spark):
+    model = pii.fit_span_model(spark)
+    rng = random.Random(12)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+    drawn = lambda n, chars=letters + "0123456789": "".join(rng.choices(chars, k=n))
+    # Made-up secrets: encoded keys, signed tokens of three parts, and a key of letters only.
+    values = [drawn(201), drawn(900), *(f"eyJ{drawn(33)}.eyJ{drawn(n)}.{drawn(n // 2)}" for n in (60, 180, 400))]
+    texts = [f"login {lead}{v} end" for v in values for lead in ("token=", "secret: ")]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")
+    for row in pii.redact(docs, model).collect():
+        assert re.fullmatch(r"login (token=|secret: )\[\w+\] end", row.text), row.text
+    key = "AKIA" + drawn(20, letters[:26])
+    assert pii.proposals(f"key {key} end") == [("access_key", 4, 28)]
+    assert pii.proposals("k" * 300) == [("access_key", 0, 300)]
+
+
 def test_licences(spark):
     mit = next(t for n, k, t in licences.KNOWN if (n, k) == ("MIT", "text"))
     rows = [(1, mit.replace("MIT License", "MIT LICENCE\n\nCopyright (c) 2020 Some One", 1).replace(",", " ")), (2, None),

@@ -68,14 +68,16 @@ def base_spans(text: str) -> list[Span]:
 # High-recall generators: each proposes spans of one kind, many of them wrong.
 _PROPOSALS = {
     "secret": re.compile(r"(?i)(?:pass|pwd|token|secret|key|auth|commit|version|order|ref)\w{0,10}[\"']?\s{0,2}[:=]\s{0,2}"
-                         r"[\"']?([^\s\"',;]{6,200})"),
-    "access_key": re.compile(r"(?<![\w/+=-])([A-Za-z0-9_/+-]{16,200})(?![\w/+=-])"),
+                         r"[\"']?([^\s\"',;]{6,}+)"),
+    "access_key": re.compile(r"(?<![\w/+=-])([A-Za-z0-9_/+-]{16,}+)(?![\w/+=-])"),
     "iban": re.compile(r"\b([A-Z]{2}[0-9]{2}(?:[ ]?[A-Z0-9]{4}){3,7}(?:[ ]?[A-Z0-9]{1,3})?)\b"),
     "number": re.compile(r"(?<![\w.])(\(?[0-9][0-9()./ -]{5,20}[0-9])(?![\w])"),
     "spelled_email": re.compile(r"(?i)\b([\w.+-]{1,64}\s?[\[(]\s?at\s?[\])]\s?[\w-]{1,64}"
                                 r"(?:\s?(?:\.|[\[(]\s?dot\s?[\])])\s?[\w-]{1,24}){1,4})"),
 }
 MODEL_KINDS = tuple(_PROPOSALS)
+#: What a text must have for a generator to find anything; the others search every text.
+_NEEDED = {"secret": re.compile("[:=]"), "iban": _DIGIT, "number": _DIGIT, "spelled_email": re.compile(r"[\[(]")}
 _PERSONAL_HINT = re.compile(r"(?i)\b(?:call|phone|tel|mobil|fax|contact|ssn|social|passport|pass|pwd|secret|token|key|auth"
                             r"|login|mail|account|iban|bank|tax|born)")
 _OTHER_HINT = re.compile(r"(?i)\b(?:commit|sha|version|build|order|invoice|isbn|part|model|page|price|total|ref|row|date"
@@ -84,9 +86,8 @@ _OTHER_HINT = re.compile(r"(?i)\b(?:commit|sha|version|build|order|invoice|isbn|
 
 def proposals(text: str) -> list[Span]:
     """Every span that a generator proposes; they may overlap, also with base spans."""
-    if _DIGIT.search(text) is None and "=" not in text and ":" not in text and "(" not in text and "[" not in text:
-        return []
-    return [(kind, *m.span(1)) for kind, pattern in _PROPOSALS.items() for m in pattern.finditer(text)]
+    return [(kind, *m.span(1)) for kind, pattern in _PROPOSALS.items()
+            if kind not in _NEEDED or _NEEDED[kind].search(text) for m in pattern.finditer(text)]
 
 
 def span_features(text: str, span: Span) -> list[float]:
@@ -115,16 +116,25 @@ class SpanModel:
     thresholds: dict[str, float] = field(default_factory=dict)
 
     def select(self, text: str, base: list[Span]) -> list[Span]:
-        """The proposals to redact beside ``base``: the best-scored ones without overlaps."""
+        """The proposals to redact beside ``base``: the best-scored ones without overlaps.
+
+        A span inside a wider one comes after it, so no part of a secret hides the rest.
+        """
         taken = [(s, e) for _, s, e in base]
         clear = lambda s, e: all(e <= a or b <= s for a, b in taken)
         open_ = [p for p in proposals(text) if clear(p[1], p[2])]
         if not open_:
             return []
         scores = self.trees.probability(np.array([span_features(text, p) for p in open_]))
+        passed = [(s, p) for s, p in zip(scores, open_) if s >= self.thresholds.get(p[0], 1.1)]
+        ranked, widest = [], (0, 0)
+        for score, span in sorted(passed, key=lambda x: (x[1][1], -x[1][2])):
+            inside = span[2] <= widest[1] and span[1:] != widest
+            widest = widest if span[2] <= widest[1] else span[1:]
+            ranked.append((inside, -score, span[1], span))
         kept = []
-        for score, span in sorted(zip(scores, open_), key=lambda x: (-x[0], x[1][1], x[1])):
-            if score >= self.thresholds.get(span[0], 1.1) and clear(span[1], span[2]):
+        for *_, span in sorted(ranked):
+            if clear(span[1], span[2]):
                 taken.append(span[1:])
                 kept.append(span)
         return kept
