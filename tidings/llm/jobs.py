@@ -7,13 +7,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.llm import (decontaminate, exact_dedup, licences, mixing, passages, pii, simhash, token_counts,
+from tidings.llm import (decontaminate, exact_dedup, licences, mixing, packing, passages, pii, simhash, token_counts,
                          toxicity, warc)
+from tidings.llm import vector_codes as compression
+from tidings.operators.lookup import bounded_broadcast
 from tidings.session import fresh_work_dir
 
 #: Quality weights of labelled documents in the mix; others count as 1.
@@ -108,3 +111,25 @@ def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of each document without the 50-byte strings that earlier ones have too."""
     return (passages.repeated_passages(_table(spark, folder, "documents"), window=50, keep_text=False)
             .select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("bigint").alias("n_spans"), "kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Every document's pieces in training sequences of 2048 tokens.
+
+    ``tokenizer`` is a tokenizer file, by default ``word_bpe_49k.json`` in the
+    folder that the environment variable TOKENIZER_DIR names.
+    """
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(_table(spark, folder, "documents"), tokenizer, end_id=1, length=2048).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("bigint").alias("length"), F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens", "sequence_id", "offset")
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding as 16 codebook numbers, with its error and that of its label."""
+    found = compression.compress_vectors(_table(spark, folder, "embeddings"), parts=16, entries=64, rounds=2)
+    books = hashlib.sha256(",".join(map(str, found.codebooks.ravel().tolist())).encode()).hexdigest()
+    by_label = found.codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return (found.codes.join(bounded_broadcast(by_label), F.col("label").eqNullSafe(F.col("of")))
+            .select("vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error",
+                    F.lit(books).alias("codebooks_sha256")))
