@@ -62,38 +62,24 @@ def test_incremental_rerun_and_restart(spark, odd_dir):
     assert ids.count() == ids.distinct().count()
 
 
-def test_refresh_mends_statistics_of_a_stopped_run(spark, odd_dir):
-    target = ParquetTarget(tempfile.mkdtemp(prefix="stopped-"))
-    words = jobs._words(spark, odd_dir)
-    arts = tb.articles(spark, odd_dir)
-    recs = wire.kept_records(tb.wire_lines(spark, odd_dir))
-    inc.refresh(spark, arts, recs.where(F.lit(False)), *words, target)
-    # The run stops after the article table and before the statistics.
-    inc.refresh_articles(spark, arts, recs, *words, target)
-    again = inc.refresh(spark, arts, recs, *words, target)
-    assert _rows(again.category_stats) == _rows(jobs.current_category_counts(spark, odd_dir))
-
-
-def test_refresh_writes_only_changed_parts(spark, odd_dir, tmp_path):
+def test_refresh_writes_only_changed_articles(spark, odd_dir, tmp_path):
     target, (lex, mods) = ParquetTarget(str(tmp_path)), jobs._words(spark, odd_dir)
     arts, recs = tb.articles(spark, odd_dir), wire.kept_records(tb.wire_lines(spark, odd_dir))
-    table = inc.article_table(target)
+    releases = inc.article_releases(target)
     inc.refresh(spark, arts, recs, lex, mods, target)
-    before = table.index(spark)
-    ids = [r[0] for r in table.read(spark).select("article_id").orderBy("article_id").limit(2).collect()]
+    before = _rows(releases.read(spark, "sentiment_news"))
+    ids = [r[0] for r in releases.read(spark, "sentiment_news").select("article_id").orderBy("article_id").limit(2).collect()]
     # Made-up corrections: one article gets a new headline, another loses its date.
     new = spark.createDataFrame([(2 ** 62, ids[0], "Made up good news", "TEST", "2022-01-05"), (2 ** 62 + 1, ids[1], "x", "TEST", None)],
                                 "line_id bigint, article_id bigint, headline string, category string, day string")
     more = recs.unionByName(new.withColumn("publish_date", F.to_date("day")).drop("day"), allowMissingColumns=True)
-    # An update that stops before its index is published changes nothing for readers.
-    (tmp_path / inc.ARTICLE_TABLE / "update-000000002").mkdir()
     result = inc.refresh(spark, arts, more, lex, mods, target)
     assert (result.updated, result.removed) == (1, 1)
-    after = table.index(spark)
-    touched = {r[0] for r in spark.createDataFrame([(i,) for i in ids], "article_id bigint")
-               .select(table.part_of()).collect()}
-    assert {p for p in before if after.get(p) != before[p]} == touched
+    last = releases.folders(spark)[2]
+    assert spark.read.parquet(last["sentiment_news"][-1]).count() == 2 and len(last["sentiment_news"]) == 2
     assert _rows(result.articles) == _rows(inc.current_scored(arts, more, lex, mods))
+    assert sum(r["count"] for r in result.category_stats.collect()) == result.articles.where("category is not null").count()
+    assert _rows(releases.read(spark, "sentiment_news", 1)) == before
     # Other word scores reach every article.
     louder = lex.withColumn("valence", F.col("valence") / 2)
     assert _rows(inc.refresh(spark, arts, more, louder, mods, target).articles) == _rows(inc.current_scored(arts, more, louder, mods))

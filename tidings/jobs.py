@@ -458,12 +458,27 @@ def published_report(spark: SparkSession, folder: str, names: list[str] | None =
     return dash.published_report(spark, target, tb.stop_words(spark, folder), names, grain)
 
 
+def _feeds(spark: SparkSession, folder: str) -> list[tuple[str, DataFrame]]:
+    return [("wire", wr.kept_records(tb.wire_lines(spark, folder))),
+            ("correction", wr.kept_records(tb.wire_lines(spark, folder, "wire_corrections")))]
+
+
 def article_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of every article with the time in which it was current."""
     target = ParquetTarget(fresh_work_dir(spark, "history"))
-    feeds = [("wire", wr.kept_records(tb.wire_lines(spark, folder))),
-             ("correction", wr.kept_records(tb.wire_lines(spark, folder, "wire_corrections")))]
-    return his.update_history(spark, target, tb.articles(spark, folder), feeds)
+    return his.update_history(spark, target, tb.articles(spark, folder), _feeds(spark, folder))
+
+
+def published_releases(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the archive, then with the wire feed, then with its corrections, and compare the three releases."""
+    releases = inc.article_releases(ParquetTarget(fresh_work_dir(spark, "releases")))
+    feeds = _feeds(spark, folder)
+    nothing = [(source, records.where(F.lit(False))) for source, records in feeds]
+    for known in range(len(feeds) + 1):
+        versions = his.all_versions(tb.articles(spark, folder), feeds[:known] + nothing[known:])
+        current = his.last_versions(versions).where(F.col("publish_date").isNotNull())
+        inc.release_articles(spark, current, *_words(spark, folder), releases)
+    return inc.release_comparison(spark, releases)
 
 
 # --------------------------------------------------------------- streaming

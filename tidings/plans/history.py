@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidings.operators.versions import current_versions
 from tidings.session import stored
-from tidings.sources.parts import PartedTable
+from tidings.sources.releases import KeptTable, Releases
 from tidings.sources.sinks import ParquetTarget
 
 HISTORY_TABLE = "article_versions"
@@ -23,7 +23,7 @@ HISTORY_SCHEMA = ("article_id bigint, link string, headline string, category str
 _FIELDS = ["article_id", "link", "headline", "category", "publish_date", "source", "line_id", "valid_from"]
 
 
-def _versions(articles: DataFrame, feeds: Sequence[tuple[str, DataFrame]]) -> DataFrame:
+def all_versions(articles: DataFrame, feeds: Sequence[tuple[str, DataFrame]]) -> DataFrame:
     """All versions that the inputs hold, with ``feed``: 0 for the archive, then 1, 2, ..."""
     no_records = feeds[0][1].where(F.lit(False))
     out = current_versions(articles, no_records).select(
@@ -41,18 +41,24 @@ def update_history(spark: SparkSession, target: ParquetTarget, articles: DataFra
 
     ``feeds`` lists at least one source name with its parsed records, resends
     left out. A version is known by its article, feed and ``line_id``, so the
-    same input changes nothing, and new ones rewrite only the table parts of their
-    articles. The table holds versions as they came; their numbers and time spans
-    follow from it when it is read.
+    same input changes nothing, and only new ones are written. The table holds
+    versions as they came; their numbers and time spans follow from it when it is read.
     """
-    table = PartedTable(target, HISTORY_TABLE, "article_id", HISTORY_SCHEMA)
+    releases = Releases(target, {HISTORY_TABLE: KeptTable(HISTORY_SCHEMA)}, catalog=f"{HISTORY_TABLE}_releases")
     key = lambda df: [df["article_id"], df["feed"], F.coalesce(df["line_id"], F.lit(-1))]
-    found, known = _versions(articles, feeds), table.read(spark)
+    found, known = all_versions(articles, feeds), releases.read(spark, HISTORY_TABLE)
     new = stored(found.join(known, [a == b for a, b in zip(key(found), key(known))], "left_anti"), "new-versions")
     if not new.isEmpty():
-        parts = {r[0] for r in new.select(table.part_of()).distinct().collect()}  # one number a part
-        table.update(table.read(spark, parts).unionByName(new), parts)
-    return with_spans(table.read(spark))
+        draft = releases.draft(spark)
+        draft.change(HISTORY_TABLE, new)
+        draft.publish()
+    return with_spans(releases.read(spark, HISTORY_TABLE))
+
+
+def last_versions(versions: DataFrame) -> DataFrame:
+    """Each article's last version, whenever it arrived."""
+    last = F.max(F.struct("feed", "line_id", *(f for f in _FIELDS if f not in ("article_id", "line_id"))))
+    return versions.groupBy("article_id").agg(last.alias("last")).select("article_id", "last.*")
 
 
 def with_spans(versions: DataFrame) -> DataFrame:

@@ -6,9 +6,8 @@ versions by taking, per id, the greatest version; that choice is a maximum,
 so upserting the same input again leaves the table as it is, and a table
 lost mid-write is rebuilt from the inputs to the same rows.
 
-When the merge changes no row the table is not rewritten. Otherwise the
-merged rows are stored in the shared work folder first, so the
-overwrite never reads the files it replaces.
+Only rows that the merge changes are written, as changes beside the table
+(``sources/releases.py``); when there are none, nothing is.
 """
 
 from __future__ import annotations
@@ -18,28 +17,27 @@ from pyspark.sql import functions as F
 
 from tidings.operators.versions import VERSION_COLUMNS, current_versions
 from tidings.session import stored
+from tidings.sources.releases import KeptTable, Releases
+from tidings.sources.sinks import ParquetTarget
 
 CURRENT_TABLE = "current_articles"
 
 
-def changed_ids(new: DataFrame, old: DataFrame) -> DataFrame:
-    """Article ids whose row differs between ``new`` and ``old`` (or is in one only)."""
-    fp = F.xxhash64(F.to_json(F.struct(*[c for c in VERSION_COLUMNS if c != "article_id"])))
-    n = new.select("article_id", fp.alias("n_fp"))
-    o = old.select("article_id", fp.alias("o_fp"))
-    return (n.join(o, "article_id", "full_outer")
-            .where(~F.col("n_fp").eqNullSafe(F.col("o_fp")))
-            .select("article_id"))
+CURRENT_SCHEMA = ("article_id bigint, link string, headline string, category string, publish_date date, "
+                  "source string, line_id bigint")
 
 
-def upsert_articles(spark: SparkSession, target, articles: DataFrame, wire_records: DataFrame,
+def upsert_articles(spark: SparkSession, target: ParquetTarget, articles: DataFrame, wire_records: DataFrame,
                     name: str = CURRENT_TABLE) -> DataFrame:
     """Merge ``articles`` and ``wire_records`` into the table ``name``; return it read back."""
-    old = target.read(spark, name) if target.exists(spark, name) else None
+    releases = Releases(target, {name: KeptTable(CURRENT_SCHEMA, "article_id")}, catalog=f"{name}_releases")
+    old = releases.read(spark, name)
     merged = current_versions(articles, wire_records, old).select(*VERSION_COLUMNS)
-    if old is not None:
-        if changed_ids(merged, old).isEmpty():
-            return old
-        merged = stored(merged, "merged-articles")
-    target.publish(merged, name)
-    return target.read(spark, name)
+    was = old.select(F.col("article_id").alias("id"), F.struct(*VERSION_COLUMNS).alias("was"))
+    changed = stored(merged.join(was, F.col("article_id").eqNullSafe(F.col("id")), "left")
+                     .where(~F.struct(*VERSION_COLUMNS).eqNullSafe(F.col("was"))).select(*VERSION_COLUMNS), "changed-versions")
+    if not (releases.numbers(spark) and changed.isEmpty()):
+        draft = releases.draft(spark)
+        draft.change(name, changed.withColumn("removed", F.lit(False)))
+        draft.publish()
+    return releases.read(spark, name)

@@ -3,12 +3,13 @@ work folder that checkpoints and streaming state live in."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidings.sources.paths import make_folder
+
 
 def build_session(app_name: str = "tidings", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
@@ -55,8 +56,7 @@ def work_root(spark: SparkSession) -> str:
     if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     conf_dir = tempfile.mkdtemp(prefix="tidings-work-")
-    spark.conf.set("spark.checkpoint.dir", conf_dir)
-    spark.sparkContext.setCheckpointDir(conf_dir)
+    spark.sparkContext.setCheckpointDir(conf_dir)  # which getCheckpointDir tells the next call
     return conf_dir
 
 
@@ -64,8 +64,7 @@ def fresh_work_dir(spark: SparkSession, label: str) -> str:
     """A new, unique sub-folder of the shared work folder for one run."""
     root = work_root(spark)
     path = f"{root}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    make_folder(spark, path)
     return path
 
 

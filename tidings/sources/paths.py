@@ -26,3 +26,15 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, as a table of several part files is."""
     files, where = _file_system(spark, path)
     return files.exists(where) and files.getFileStatus(where).isDirectory()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make the folder ``path`` and those above it."""
+    files, where = _file_system(spark, path)
+    files.mkdirs(where)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has made."""
+    files, where = _file_system(spark, path)
+    files.delete(where, True)
