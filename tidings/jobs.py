@@ -2,8 +2,9 @@
 
 ``folder`` holds the input tables as ``<name>.parquet`` (``articles``,
 ``wire_lines``, ``lexicon``, ``modifiers``, ``stop_words``,
-``report_requests``). Every function returns a lazy DataFrame over the whole
-tables; nothing is collected. Functions that must write (the refresh jobs and
+``report_requests``). Every function returns a DataFrame over the whole
+tables; nothing is collected. Most are lazy. Word statistics, which read their
+counts several times, store their result, and functions that must write (the refresh jobs and
 the streams) write under a fresh folder inside ``spark.checkpoint.dir`` and
 return the published result read back.
 """
@@ -28,6 +29,7 @@ from tidings.plans import upsert as ups
 from tidings.plans import dashboard as dash
 from tidings.plans import history as his
 from tidings.plans import incremental as inc
+from tidings.plans import rollups as rol
 from tidings.session import fresh_work_dir
 from tidings.sources import tables as tb
 from tidings.sources.sinks import ParquetTarget
@@ -102,9 +104,7 @@ def category_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_categories(spark: SparkSession, folder: str, names=None) -> DataFrame:
     """Scored dated articles restricted to ``names`` (default: every option)."""
-    scored = snt.score_articles(_clean(spark, folder), tb.lexicon(spark, folder),
-                                tb.modifiers(spark, folder))
-    return cat.filter_categories(scored, names)
+    return snt.score_articles(cat.filter_categories(_clean(spark, folder), names), *_words(spark, folder))
 
 
 # ------------------------------------------------------------------ trends
@@ -216,17 +216,19 @@ def content_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def term_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Single-word terms with case and plural merges."""
-    return trm.term_stats(_selected(spark, folder), tb.stop_words(spark, folder)).term_counts()
+    stats = trm.term_stats(_selected(spark, folder), tb.stop_words(spark, folder))
+    return stats.finished(stats.term_counts())
 
 
 def collocations(spark: SparkSession, folder: str) -> DataFrame:
     """Adjacent word pairs that score above the collocation threshold."""
-    return trm.term_stats(_selected(spark, folder), tb.stop_words(spark, folder)).collocations()
+    stats = trm.term_stats(_selected(spark, folder), tb.stop_words(spark, folder))
+    return stats.finished(stats.collocations())
 
 
 def top_terms(spark: SparkSession, folder: str) -> DataFrame:
     """The 200 weighted word-cloud terms of all selected headlines."""
-    return trm.term_stats(_selected(spark, folder), tb.stop_words(spark, folder)).top_terms(200)
+    return trm.top_terms(_selected(spark, folder), tb.stop_words(spark, folder))
 
 
 def _first_headlines(selected: DataFrame, n: int = 100) -> DataFrame:
@@ -245,19 +247,18 @@ def first_headlines(spark: SparkSession, folder: str) -> DataFrame:
 def preview_terms(spark: SparkSession, folder: str) -> DataFrame:
     """The 30 top terms of the first hundred selected headlines."""
     first = _first_headlines(_selected(spark, folder))
-    return trm.term_stats(first, tb.stop_words(spark, folder)).top_terms(30)
+    return trm.top_terms(first, tb.stop_words(spark, folder), 30)
 
 
 def top_terms_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Word-cloud terms of each category, computed within the category."""
-    stats = trm.term_stats(_selected(spark, folder), tb.stop_words(spark, folder), ["category"])
-    return stats.top_terms(200)
+    return trm.top_terms(_selected(spark, folder), tb.stop_words(spark, folder), keys=["category"])
 
 
 def top_terms_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Word-cloud terms of each publication year, computed within the year."""
     rows = _selected(spark, folder).withColumn("year", F.year("publish_date"))
-    return trm.term_stats(rows, tb.stop_words(spark, folder), ["year"]).top_terms(200)
+    return trm.top_terms(rows, tb.stop_words(spark, folder), keys=["year"])
 
 
 def monthly_distinctive_terms(spark: SparkSession, folder: str) -> DataFrame:
@@ -443,6 +444,13 @@ def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return result.articles
 
 
+def request_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The full report of every logged selection, all from one state of the published tables."""
+    target = ParquetTarget(fresh_work_dir(spark, "full-refresh"))
+    etl.run_full_refresh(spark, tb.articles(spark, folder), *_words(spark, folder), target)
+    return dash.request_reports(spark, target, tb.report_requests(spark, folder), tb.stop_words(spark, folder))
+
+
 def dashboard_report(spark: SparkSession, folder: str, categories=None, grain: str = "monthly") -> DataFrame:
     """Every dashboard result for one selection, as one long table."""
     rep = dash.report(_clean(spark, folder), *_words(spark, folder), tb.stop_words(spark, folder),
@@ -469,6 +477,24 @@ def article_history(spark: SparkSession, folder: str) -> DataFrame:
     return his.update_history(spark, target, tb.articles(spark, folder), _feeds(spark, folder))
 
 
+def category_counts_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Articles per category as they stood at the end of each day."""
+    return ver.counts_as_of(article_history(spark, folder))
+
+
+def term_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored counts of words and pairs per category and month."""
+    return rol.store_terms(spark, ParquetTarget(fresh_work_dir(spark, "rollup")), _selected(spark, folder),
+                           tb.stop_words(spark, folder))
+
+
+def approx_rolling_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct headlines and sentiment quantiles of each category over twelve months, month by month."""
+    summaries = rol.store_summaries(spark, ParquetTarget(fresh_work_dir(spark, "rollup")),
+                                    scored_articles(spark, folder).where(F.col("category").isNotNull()))
+    return rol.rolling_summaries(summaries, months=12)
+
+
 def published_releases(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the archive, then with the wire feed, then with its corrections, and compare the three releases."""
     releases = inc.article_releases(ParquetTarget(fresh_work_dir(spark, "releases")))

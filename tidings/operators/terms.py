@@ -39,6 +39,7 @@ from pyspark.sql import functions as F
 
 from tidings.functions.text import word_tokens
 from tidings.operators.lookup import bounded_broadcast
+from tidings.session import stored
 
 COLLOCATION_THRESHOLD = 30.0
 LOG_FLOOR = 1e-10
@@ -172,13 +173,28 @@ def _materialize(df: DataFrame) -> DataFrame:
     return cached
 
 
+def frequent_words(word_terms: DataFrame, keys: list, threshold: float) -> DataFrame:
+    """Words (``keys..., stem, frequent``) so frequent that a pair of them can score for being rare.
+
+    With ``s`` the top word's share of the ``n`` words, such a pair's expected
+    count is over ``threshold (1 - s)^2 / 2``, so each of its words occurs over ``threshold (1 - s)^2 / (2 s)`` times.
+    A pair that overlaps itself ("no no no") can break that rule only if its words make up all of the group,
+    hence the second bound.
+    """
+    totals = word_terms.groupBy(*keys).agg(F.sum("count").alias("n_words"), F.max("count").alias("most"))
+    share = F.col("most") / F.col("n_words")
+    least = F.least(0.999 * threshold * (1 - share) ** 2 / (2 * share), F.col("n_words") - F.col("most"))
+    return (word_terms.join(bounded_broadcast(totals), keys).where(F.col("count") >= least)
+            .select(*keys, "stem", F.lit(True).alias("frequent")))
+
+
 class TermStats:
     """All word statistics of one selection (or one selection per key group).
 
     Built from raw form counts (``keys..., kind, form, count``; several rows per
     form are allowed); each attribute is a lazy DataFrame except the merged
     word and pair terms, which are computed once and cached because every
-    statistic reads them. ``release()`` frees that cache.
+    statistic reads them. ``finished()`` stores a result and frees that cache.
     """
 
     def __init__(self, forms: DataFrame, keys: list | None = None,
@@ -206,12 +222,16 @@ class TermStats:
         self.word_terms.unpersist()
         self.pair_terms.unpersist()
 
+    def finished(self, result: DataFrame) -> DataFrame:
+        """``result``, which was built from these statistics, as a stored table; frees the cache."""
+        out = stored(result, "terms")
+        self.release()
+        return out
+
     def _with_total(self, pairs: DataFrame) -> DataFrame:
-        """``pairs`` with ``n_words``, the number of words in their group."""
-        total = F.sum("count").alias("n_words")
-        if not self.keys:
-            return pairs.withColumn("n_words", self.word_terms.agg(total).scalar())
-        return pairs.join(bounded_broadcast(self.word_terms.groupBy(*self.keys).agg(total)), self.keys)
+        """``pairs`` with ``n_words``, the words in their group, and ``most``, the count of its top word."""
+        totals = self.word_terms.groupBy(*self._k).agg(F.sum("count").alias("n_words"), F.max("count").alias("most"))
+        return pairs.join(bounded_broadcast(totals), self._k)
 
     def _public(self, df: DataFrame) -> DataFrame:
         return df if self.keys else df.drop(_ONE_GROUP)
@@ -227,10 +247,24 @@ class TermStats:
                                        stem_of(parts[0]).alias("stem1"), stem_of(parts[1]).alias("stem2"))
         w1 = self.word_terms.select(*k, F.col("stem").alias("stem1"), F.col("count").alias("c1"))
         w2 = self.word_terms.select(*k, F.col("stem").alias("stem2"), F.col("count").alias("c2"))
-        joined = self._with_total(pairs.join(w1, [*k, "stem1"]).join(w2, [*k, "stem2"]))
+        joined = self._possible(self._with_total(pairs)).join(w1, [*k, "stem1"]).join(w2, [*k, "stem2"])
         return joined.withColumn("score", likelihood_score(F.col("c12"), F.col("c1"), F.col("c2"),
                                                            F.col("n_words")))
 
+    def _possible(self, pairs: DataFrame) -> DataFrame:
+        """The pairs that can score above the threshold, whatever the counts of their words.
+
+        A pair that occurs ``k`` times among ``n`` words, and more often than by chance, scores
+        most if its words occur nowhere else: at most ``2 k (ln(n / k) + 1)``.
+        One that is rarer than by chance scores at most twice its chi-square
+        value, so both its words must be frequent, see ``frequent_words``.
+        """
+        frequent = bounded_broadcast(frequent_words(self.word_terms, self._k, self.threshold))
+        flagged = lambda df, i: df.join(frequent.withColumnsRenamed({"stem": f"stem{i}", "frequent": f"frequent{i}"}),
+                                        [*self._k, f"stem{i}"], "left")
+        most = 2 * F.col("c12") * (F.log(F.col("n_words") / F.col("c12")) + 1)
+        return flagged(flagged(pairs, 1), 2).where((most > 0.999 * self.threshold) | F.col("frequent1") & F.col("frequent2"))
+
     def collocations(self) -> DataFrame:
         """Pairs scoring above the threshold: ``keys..., term, count, score``."""
         sp = self._scored_pairs()
@@ -289,6 +323,12 @@ def term_stats(rows: DataFrame, stop_words: DataFrame, keys: list | None = None,
     return TermStats(form_counts(rows, stop_words, keys, text_col), keys, threshold)
 
 
+def top_terms(rows: DataFrame, stop_words: DataFrame, limit: int = 200, keys: list | None = None) -> DataFrame:
+    """The ``limit`` weighted terms of ``rows``, or of each of their groups by ``keys``."""
+    stats = term_stats(rows, stop_words, keys)
+    return stats.finished(stats.top_terms(limit))
+
+
 def distinctive_terms(rows: DataFrame, stop_words: DataFrame, day_col: str = "publish_date",
                       limit: int = 30) -> DataFrame:
     """Words that are far more frequent in a month's headlines than in the others.

@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidings.operators import categories as cat
+from tidings.operators import selections as sel
 from tidings.operators import sentiment as snt
 from tidings.operators import terms as trm
 from tidings.operators import trends as trd
+from tidings.session import stored
 
 
 @dataclass
@@ -43,6 +45,7 @@ class Inputs:
     category_stats: DataFrame   # category, count
     trend: DataFrame            # category, publish_date, count
     labels: DataFrame           # category, sentiment_label (one row per article)
+    headlines: DataFrame        # category, headline (one row per article)
 
 
 def load_inputs(spark, target, persist: bool = False) -> Inputs:
@@ -55,7 +58,8 @@ def load_inputs(spark, target, persist: bool = False) -> Inputs:
     inputs = Inputs(
         category_stats=target.read(spark, "category_stats").select("category", "count"),
         trend=trd.daily_counts(scored.select("category", "publish_date")),
-        labels=scored.select("category", "sentiment_label"))
+        labels=scored.select("category", "sentiment_label"),
+        headlines=scored.select("category", "headline"))
     if persist:
         for df in (inputs.category_stats, inputs.trend, inputs.labels):
             df.persist()
@@ -81,7 +85,6 @@ def report(clean: DataFrame, lexicon: DataFrame, modifiers: DataFrame, stop_word
         names = [c for c in dict.fromkeys(categories)]
         preview = trd.category_series(daily, names[0] if names else None, grain)
     by_category = snt.sentiment_by_category(rows, lexicon, modifiers)
-    stats = trm.term_stats(rows, stop_words)
     return Report(
         category_counts=cat.rank_categories(counts, None),
         category_preview=cat.category_preview(counts, 5),
@@ -90,8 +93,8 @@ def report(clean: DataFrame, lexicon: DataFrame, modifiers: DataFrame, stop_word
         sentiment_mix=by_category,
         sentiment_totals=snt.sentiment_totals(by_category),
         busiest_days=trd.busiest_days(trd.daily_totals(daily), 10),
-        top_terms=stats.top_terms(200),
-        preview_terms=trm.term_stats(first_rows(rows), stop_words).top_terms(30),
+        top_terms=trm.top_terms(rows, stop_words),
+        preview_terms=trm.top_terms(first_rows(rows), stop_words, 30),
     )
 
 
@@ -113,16 +116,44 @@ def published_report(spark, target, stop_words: DataFrame, names: list[str] | No
         "trend": trd.trend(daily, grain),
         "sentiment": labels,
         "day": trd.busiest_days(trd.daily_totals(daily), 10),
-        "term": trm.term_stats(rows, stop_words).top_terms(200),
+        "term": trm.top_terms(rows, stop_words),
     }
+    return _long(sections)
+
+
+def _long(sections: dict[str, DataFrame], *keys: str) -> DataFrame:
+    """All ``sections`` in one table; columns that a section doesn't have are null."""
     columns = {"rank": "int", "category": "string", "publish_date": "date", "sentiment_label": "string",
                "term": "string", "count": "bigint", "weight": "double"}
-    parts = [df.select(F.lit(name).alias("section"),
+    parts = [df.select(*keys, F.lit(name).alias("section"),
                        *((F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in columns.items()))
              for name, df in sections.items()]
     return reduce(DataFrame.unionByName, parts)
 
 
+def request_reports(spark, target, requests: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """The report of every logged selection, as ``published_report`` gives it, with its ``request_id``.
+
+    The published articles are looked up once, and their counts by category, day
+    and label are stored, so that all requests share one pass over the table and one state of it.
+    Word statistics are computed once for each distinct selection.
+    """
+    inputs = load_inputs(spark, target)
+    daily = stored(inputs.trend.where(F.col("category").isNotNull()), "daily")
+    labels = stored(inputs.labels.where(F.col("category").isNotNull()).groupBy("category", "sentiment_label")
+                    .agg(F.count(F.lit(1)).alias("count")), "labels")
+    counts = daily.groupBy("category").agg(F.sum("count").alias("count"))
+    selected = stored(sel.selected_categories(requests, counts), "selected")
+    forms = trm.form_counts(inputs.headlines.where(F.col("category").isNotNull()), stop_words, ["category"])
+    return _long({
+        "category": sel.request_category_counts(selected, counts),
+        "trend": sel.request_trend(requests, selected, daily),
+        "sentiment": sel.request_sentiment_mix(selected, labels),
+        "day": sel.request_busiest_days(selected, daily, 10),
+        "term": sel.request_top_terms(selected, forms, 200),
+    }, "request_id")
+
+
 def report_summary(rep: Report) -> DataFrame:
     """One row per result: its name and row count (a compact run summary)."""
     parts = [df.agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
