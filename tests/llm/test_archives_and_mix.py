@@ -6,6 +6,8 @@ import base64
 import hashlib
 import random
 
+from pyspark.sql import functions as F
+
 from tidings.llm import mixing, warc
 
 PAGES = [(i, f"http://example.com/{i}", html) for i, html in enumerate(
@@ -86,3 +88,15 @@ def test_mix_prefers_quality(spark):
     quality = spark.createDataFrame([(i, 4.0 if i % 4 < 2 else 0.25) for i in range(2_000)], "doc_id bigint, weight double")
     got = mixing.mix_sources(docs, (1, 3), quality=quality).filter("source = 'a' and taken > 0").collect()
     assert sum(r.doc_id % 4 < 2 for r in got) > 0.8 * len(got)
+
+
+def test_mix_of_null_and_repeated_ids(spark):
+    # Made-up texts of 1 to 60 words under few ids; the columns' names clash with inner ones.
+    rows = [([None, 1, 2][i % 3], " ".join(["w"] * (i % 60 + 1)) + f" {i // 2}", "ab"[i % 2], i) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _id long")
+    runs = [sorted(map(tuple, mixing.mix_sources(docs.orderBy(F.rand(n)), cells=4).collect()), key=repr) for n in range(3)]
+    assert runs[0] == runs[1] == runs[2]
+    kept = mixing.take_mix(docs, cells=4).collect()
+    assert len({r["_id"] for r in kept}) == len(kept) and kept[0].asDict().keys() == {*docs.columns, "mix_epochs", "mix_words"}
+    assert all(0 < r["mix_words"] <= 3 * len(r["text"].split()) for r in kept)
+    assert sum(r["mix_words"] for r in kept) == sum(r[-1] for r in runs[0])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -85,7 +86,7 @@ def test_licences_with_any_copyright_line(spark, line):  # made-up owners
     apache = dict((n, t) for n, _, t in reversed(licence_texts.long_texts()))["Apache-2.0"]
     rows.append(("Apache-2.0", apache.replace("Copyright [yyyy] [name of copyright owner]", line)))
     got = licences.find_licences(spark.createDataFrame(rows, "doc_id string, text string")).collect()
-    assert len(got) == 6 and all(r.licence == r.doc_id for r in got)
+    assert len(got) == len(rows) == 8 and all(r.licence == r.doc_id for r in got)
 
 
 def test_long_licences(spark):
@@ -204,3 +205,23 @@ def test_every_leak_has_a_seed(length):
     if length > 5:  # changes as evenly spread as can be
         leak = ["changed" if i % 5 == 4 else w for i, w in enumerate(item)]
         assert any(tuple(leak[i:i + len(s)]) == s for s in seeds for i in range(length))
+
+
+def test_licences_in_their_usual_forms(spark):  # made-up owners
+    text = {n: t.split("\n", 1) for n, k, t in licences.KNOWN if k == "text" and n != "Apache-2.0"}
+    owner = "\n\nCopyright (c) 2020, Example Corp.\nAll rights reserved.\n\n"
+    mit, bsd = text["MIT"][1], text["BSD-3-Clause"][1]
+    rows = [("MIT", mit), ("MIT", "The MIT License (MIT)" + owner + mit), ("MIT", owner + mit), ("BSD-3-Clause", owner + bsd),
+            ("BSD-3-Clause", "BSD 3-Clause License" + owner + bsd),
+            ("BSD-3-Clause", owner + re.sub("(?m)^[123][.]", " *", bsd)), ("Zlib", text["Zlib"][1]), ("BSL-1.0", text["BSL-1.0"][1]),
+            (None, "own words"), (None, bsd + "\nand more"), (None, "The MIT License"), (None, None)]
+    # Null and repeated ids keep the results of their own texts.
+    for ids in (range(len(rows)), [None] * len(rows), [1] * len(rows)):
+        docs = spark.createDataFrame([(i, t) for i, (_, t) in zip(ids, rows)], "doc_id long, text string")
+        got = licences.find_licences(docs).collect()
+        assert Counter(r["licence"] for r in got) == Counter(n for n, _ in rows)
+
+
+def test_licence_scan_of_many_short_lines(spark):
+    docs = spark.createDataFrame([(1, "copyright\n" + "-\n" * 200_000)] * 2, "doc_id long, text string")
+    assert [tuple(r) for r in licences.find_licences(docs).collect()] == [(1, None, [], 0)] * 2

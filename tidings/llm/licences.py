@@ -18,8 +18,11 @@ SPELLINGS = [
     ("&", " and "),
 ]
 # The bare word and "(c)" also begin wrapped lines and list items of licences, so these need a year.
-_COPYRIGHT_LINE = (r"(?m)^\W*(?:(?:copyright[ \t]*(?:\(c\)|©)|©).*"
+_COPYRIGHT_LINE = (r"(?m)^[^\w\n]*(?:(?:copyright[ \t]*(?:\(c\)|©)|©).*"
                    r"|(?:copyright|\(c\))\W.*(?:[0-9]{4}|\[yyyy\]).*)$")
+# What copies of a licence have or lack around its sentences, on canonical lines: a title,
+# "all rights reserved" and the numbers of list items.
+_FRAME = r"(?m)^ *(?:all rights reserved *$|(?:\w+ ){0,5}license(?: \w+)? *$|[0-9]{1,2} )"
 
 
 def canonical(text: Column) -> Column:
@@ -42,6 +45,11 @@ def _joined(lines: Column) -> Column:
     return F.trim(F.regexp_replace(lines, r"\s+", " "))
 
 
+def _whole_forms(lines: Column) -> Column:
+    """The forms in which whole texts are looked up: as they are, and without what may frame a licence."""
+    return F.array_distinct(F.array(_joined(lines), _joined(F.regexp_replace(lines, _FRAME, ""))))
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
     """The built-in licences: ``licence``, ``kind`` and ``text``."""
     return spark.createDataFrame(KNOWN + long_texts(), "licence string, kind string, text string")
@@ -56,25 +64,28 @@ def find_licences(docs: DataFrame, known: DataFrame | None = None, id_col: str =
     licence or notice; the first by name if several agree), ``notices`` (sorted
     names of the known texts that are a line of their own) and ``notice_lines``
     (how many lines did so). The whole text and each line are compared entire,
-    by the SHA-256 of their canonical form, never by a part of it.
+    by the SHA-256 of their canonical form, never by a part of it; the title, a line "All rights
+    reserved." and the marks of list items may differ.
 
-    Null and empty documents match nothing. Documents with the same id share
-    one result. Only matching lines are shuffled.
+    Null and empty documents match nothing. Rows with null or equal ids have results
+    of their own. Only ids, text hashes and matching lines are shuffled.
     """
     known = known_licences(docs.sparkSession) if known is None else known
-    digests = (known.select("licence", _joined(canonical(F.col("text"))).alias("form")).filter("form <> ''")
+    digests = (known.select("licence", F.explode(_whole_forms(canonical(F.col("text")))).alias("form")).filter("form <> ''")
                .groupBy(F.sha2("form", 256).alias("digest")).agg(F.min("licence").alias("name")))
-    lines = docs.select(F.col(id_col).alias("_id"), canonical(F.col(text_col)).alias("_lines"))
-    whole = F.struct(F.lit(True).alias("whole"), _joined(F.col("_lines")).alias("form"))
-    each = F.transform(F.split("_lines", "\n"), lambda x: F.struct(F.lit(False).alias("whole"), F.trim(x).alias("form")))
-    units = (lines.select("_id", F.explode(F.concat(F.array(whole), each)).alias("unit"))
-             .select("_id", "unit.whole", F.sha2("unit.form", 256).alias("digest")))
+    row = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"), F.length(text_col).alias("size"))
+    lines = docs.select(row.alias("_row"), canonical(F.col(text_col)).alias("_lines"))
+    unit = lambda whole: lambda form: F.struct(F.lit(whole).alias("whole"), F.trim(form).alias("form"))
+    units = (lines.select("_row", F.posexplode(F.concat(F.transform(_whole_forms(F.col("_lines")), unit(True)),
+                                                     F.transform(F.split("_lines", "\n"), unit(False)))).alias("place", "unit"))
+             .select("_row", "place", "unit.whole", F.sha2("unit.form", 256).alias("digest")))
+    # Rows that are equal in id and text find the same lines, so places are counted.
     found = (units.join(bounded_broadcast(digests), "digest")
-             .groupBy("_id").agg(F.min(F.when(F.col("whole"), F.col("name"))).alias("licence"),
-                                 F.array_sort(F.collect_set(F.when(~F.col("whole"), F.col("name")))).alias("notices"),
-                                 F.count(F.when(~F.col("whole"), 1)).alias("notice_lines")))
-    return (docs.select(F.col(id_col).alias("_doc"))
-            .join(found, F.col("_doc").eqNullSafe(F.col("_id")), "left")
-            .select(F.col("_doc").alias(id_col), "licence",
+             .groupBy("_row").agg(F.min(F.when(F.col("whole"), F.col("name"))).alias("licence"),
+                                  F.array_sort(F.collect_set(F.when(~F.col("whole"), F.col("name")))).alias("notices"),
+                                  F.count_distinct(F.when(~F.col("whole"), F.col("place"))).alias("notice_lines")))
+    every = docs.select(row.alias("_doc"))
+    return (every.join(found, F.col("_doc").eqNullSafe(F.col("_row")), "left")
+            .select(F.col("_doc.id").alias(id_col), "licence",
                     F.coalesce("notices", F.array().cast("array<string>")).alias("notices"),
                     F.coalesce("notice_lines", F.lit(0)).alias("notice_lines")))

@@ -55,31 +55,32 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_epo
                 quality: DataFrame | None = None, seed: int = 7, cells: int = 65_536) -> DataFrame:
     """Decide how many words the mix takes of each document.
 
-    Returns one row per document: the id, ``source``, ``size``, ``source_size``,
+    Returns one row per document: the id, ``text_hash`` (XXH64 of the text), ``source``, ``size``, ``source_size``,
     ``target`` (of its source), ``epochs`` (whole passes) and ``taken`` (words,
     repeats counted). The last document taken of a source is cut where the
     target is reached, so a source's words miss its target by less than one.
 
     ``quality`` has the id and a column ``weight``; documents without a positive
-    weight count as 1. Keys depend on the id, the source and ``seed`` only, so
+    weight count as 1. Keys depend on the id, the source, the text and ``seed`` only, so
     reruns agree. Keys are first summed in ``cells`` cells a source; only the
     documents of the cell where the target is reached are sorted, so no task
     ever sorts a whole source.
 
     Empty and null texts have size 0 and are taken 0 words. A null source is a
-    source of its own. Rows with equal ids are separate documents of equal keys.
+    source of its own. Rows with null or equal ids are
+    documents of their own; only rows equal in id, source and text are interchangeable.
     """
     rows = docs.select(F.col(id_col).alias("_id"), F.col(source_col).alias("source"),
-                       word_count(F.col(text_col)).alias("size"))
+                       F.xxhash64(text_col).alias("text_hash"), word_count(F.col(text_col)).alias("size"))
     if quality is None:
         rows = rows.withColumn("weight", F.lit(1.0))
     else:
         weights_of = quality.select(F.col(id_col).alias("_id"), F.col("weight").cast("double").alias("weight"))
         rows = rows.join(weights_of.groupBy("_id").agg(F.max("weight").alias("weight")), "_id", "left")
-    uniform = (F.pmod(F.xxhash64(F.lit(seed), "_id", "source"), F.lit(2 ** 52)) + 0.5) / float(2 ** 52)
+    uniform = (F.pmod(F.xxhash64(F.lit(seed), "_id", "source", "text_hash"), F.lit(2 ** 52)) + 0.5) / float(2 ** 52)
     weight = F.when(F.col("weight") > 0, F.col("weight")).otherwise(1.0)
     rows = rows.withColumn("key", -F.log(uniform) / weight)
-    rows = stored(rows.select("_id", "source", "size", "key",
+    rows = stored(rows.select("_id", "source", "text_hash", "size", "key",
                               F.floor((1 - F.exp(-F.col("key"))) * cells).alias("cell")), "mix-sizes")
 
     targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_epochs)
@@ -102,7 +103,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_epo
                     "last_cell", "cell_start"))
     placed = rows.join(bounded_broadcast(plan), same_source("_from"))
 
-    in_cell = (Window.partitionBy("source").orderBy("key", "_id")
+    in_cell = (Window.partitionBy("source").orderBy("key", "_id", "text_hash", "size")
                .rowsBetween(Window.unboundedPreceding, -1))
     start = F.col("cell_start") + F.coalesce(F.sum("size").over(in_cell), F.lit(0))
     in_last = F.col("cell").eqNullSafe(F.col("last_cell"))
@@ -111,17 +112,25 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_epo
     clear = placed.filter(~in_last).withColumn(
         "extra", F.when(F.col("cell") < F.col("last_cell"), F.col("size")).otherwise(0))
     return cut.unionByName(clear).select(
-        F.col("_id").alias(id_col), "source", "size", "source_size", "target",
+        F.col("_id").alias(id_col), "text_hash", "source", "size", "source_size", "target",
         F.col("epochs").cast("int").alias("epochs"), (F.col("epochs") * F.col("size") + F.col("extra")).alias("taken"))
 
 
-def take_mix(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def take_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+             **options) -> DataFrame:
     """The documents that the mix takes words of, with ``mix_epochs`` and ``mix_words``.
 
     ``options`` are those of ``mix_sources``. A reader repeats a document
     ``mix_epochs`` times, and adds its first words until ``mix_words`` is reached.
+    Rows equal in id, source and text share their words evenly. Columns of
+    ``docs`` called ``mix_epochs`` or ``mix_words`` are replaced.
     """
-    taken = stored(mix_sources(docs, id_col=id_col, **options).filter("taken > 0")
-                   .select(F.col(id_col).alias("_id"), F.col("epochs").alias("mix_epochs"),
-                           F.col("taken").alias("mix_words")).dropDuplicates(["_id"]), "mix")
-    return docs.join(taken, F.col(id_col).eqNullSafe(F.col("_id"))).drop("_id")
+    mix = mix_sources(docs, id_col=id_col, text_col=text_col, source_col=source_col, **options)
+    taken = stored(mix.groupBy(F.struct(F.col(id_col).alias("id"), "text_hash", F.col("source")).alias("row"))
+                   .agg(F.first("epochs").alias("mix_epochs"), F.floor(F.avg("taken")).alias("mix_words"))
+                   .filter("mix_words > 0"), "mix")
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("mix_epochs", "mix_words")]
+    row = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(source_col).alias("source"))
+    # As one struct, the documents' columns can't clash with those of the join.
+    return (docs.select(F.struct(*kept).alias("doc"), row.alias("of")).join(taken, F.col("of") == F.col("row"))
+            .select("doc.*", "mix_epochs", "mix_words"))

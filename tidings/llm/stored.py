@@ -25,5 +25,5 @@ def keep_documents(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame
     ``key`` gives the value of a row and is never null. One shuffle of the
     documents serves both the selection and the removal of repeated rows.
     """
-    return (docs.withColumn("_key", key).join(wanted.toDF("_key"), "_key", "left_semi")
-            .dropDuplicates(["_key"]).select(*(F.col(f"`{c}`") for c in docs.columns)))
+    return (docs.select(key.alias("key"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"))
+            .join(wanted.toDF("key"), "key", "left_semi").dropDuplicates(["key"]).select("doc.*"))
