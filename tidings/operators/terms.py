@@ -192,9 +192,8 @@ class TermStats:
     """All word statistics of one selection (or one selection per key group).
 
     Built from raw form counts (``keys..., kind, form, count``; several rows per
-    form are allowed); each attribute is a lazy DataFrame except the merged
-    word and pair terms, which are computed once and cached because every
-    statistic reads them. ``finished()`` stores a result and frees that cache.
+    form are allowed). The merged words and pairs are computed once and cached, because
+    every statistic reads them. ``finished()`` stores a result and frees that cache.
     """
 
     def __init__(self, forms: DataFrame, keys: list | None = None,
@@ -207,18 +206,15 @@ class TermStats:
         k = self._k = self.keys or [_ONE_GROUP]
         # Words and pairs come from one pass over the rows: keep the form
         # counts while both merged tables are written, then release them.
-        forms = forms.persist()
-        try:
-            words = forms.where(F.col("kind") == UNIGRAM).select(*k, "form", "count")
-            pairs = forms.where(F.col("kind") == PAIR).select(*k, "form", "count")
-            self.word_terms = _materialize(merge_forms(words, k))
-            self.pair_terms = _materialize(merge_forms(pairs, k))
-        finally:
-            forms.unpersist()
         self.threshold = threshold
+        forms = forms.persist()
+        words = forms.where(F.col("kind") == UNIGRAM).select(*k, "form", "count")
+        self.word_terms = _materialize(merge_forms(words, k))
+        self.pair_terms = _materialize(merge_forms(forms.where(F.col("kind") == PAIR).select(*k, "form", "count"), k))
+        forms.unpersist()
 
     def release(self) -> None:
-        """Drop the cached word and pair terms (results read afterwards recompute them)."""
+        """Drop the cached words and pairs (results read afterwards recompute them)."""
         self.word_terms.unpersist()
         self.pair_terms.unpersist()
 
@@ -273,7 +269,8 @@ class TermStats:
 
     def _terms(self) -> DataFrame:
         k = self._k
-        hits = self._scored_pairs().where(F.col("score") > self.threshold)
+        hits = stored(self._scored_pairs().where(F.col("score") > self.threshold)
+                      .select(*k, "term", "stem1", "stem2", "c12"), "word-pairs")
         debits = (hits.select(*k, F.explode(F.array("stem1", "stem2")).alias("stem"), "c12")
                   .groupBy(*k, "stem").agg(F.sum("c12").alias("debit")))
         words = (self.word_terms.join(debits, [*k, "stem"], "left")
