@@ -22,7 +22,7 @@ _COPYRIGHT_LINE = (r"(?m)^[^\w\n]*(?:(?:copyright[ \t]*(?:\(c\)|©)|©).*"
                    r"|(?:copyright|\(c\))\W.*(?:[0-9]{4}|\[yyyy\]).*)$")
 # What copies of a licence have or lack around its sentences, on canonical lines: a title,
 # "all rights reserved" and the numbers of list items.
-_FRAME = r"(?m)^ *(?:all rights reserved *$|(?:\w+ ){0,5}license(?: \w+)? *$|[0-9]{1,2} )"
+_FRAME = r"(?m)^ *(?:all rights reserved *$|(?:\w+ ){0,5}license(?: version[ \w]*| \w+)? *$|[0-9]{1,2} )"
 
 
 def canonical(text: Column) -> Column:
