@@ -19,6 +19,7 @@ from tidings.operators import categories as cat
 from tidings.operators import cleaning as cln
 from tidings.operators import selections as sel
 from tidings.operators import sentiment as snt
+from tidings.operators import suggestions as sug
 from tidings.operators import terms as trm
 from tidings.operators import trends as trd
 from tidings.operators import versions as ver
@@ -266,6 +267,15 @@ def monthly_distinctive_terms(spark: SparkSession, folder: str) -> DataFrame:
     return trm.distinctive_terms(_selected(spark, folder), tb.stop_words(spark, folder))
 
 
+def suggested_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """A likely category for each headline of the articles that have none."""
+    clean = _clean(spark, folder)
+    without = (clean.where("category is null and headline is not null").groupBy("headline")
+               .agg(F.count(F.lit(1)).alias("articles")))
+    return sug.suggest_categories(without, clean, tb.stop_words(spark, folder)).select(
+        "headline", "articles", "category", "probability")
+
+
 # ---------------------------------------------------------------- requests
 
 
