@@ -233,4 +233,5 @@ def busiest_days(spark: SparkSession, paths: IngestPaths, k: int = 10) -> DataFr
 
 def top_terms(spark: SparkSession, paths: IngestPaths, limit: int = 200) -> DataFrame:
     forms = _summed(spark, paths, "term_forms", ["kind", "form"], "kind string, form string, count bigint")
-    return trm.TermStats(forms).top_terms(limit)
+    stats = trm.TermStats(forms)
+    return stats.finished(stats.top_terms(limit))
