@@ -86,17 +86,11 @@ def _spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - firsts, lengths) + np.arange(int(lengths.sum()))
 
 
-def _content(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, block: int = 1 << 14) -> np.ndarray:
-    """A 64-bit hash of each range of bytes."""
-    out = np.zeros(len(starts), _U)
-    for k in range(0, len(starts), block):
-        size = lengths[k:k + block]
-        firsts = np.cumsum(size) - size
-        at = _spread(starts[k:k + block], size)
-        place = (np.arange(len(at)) - np.repeat(firsts, size)).astype(_U)
-        mixed = _mixed((data[at].astype(_U) + _U(1)) * _U(0x9E3779B97F4A7C15) + place * _U(0xD6E8FEB86659FD93))
-        out[k:k + block] = _mixed(np.add.reduceat(mixed, firsts) + size.astype(_U))
-    return out
+def _text_numbers(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A number for each range of bytes; equal ranges, and no others, share one."""
+    numbers: dict[bytes, int] = {}
+    return np.array([numbers.setdefault(data[a:b], len(numbers))
+                     for a, b in zip(starts.tolist(), (starts + lengths).tolist())], np.int64)
 
 
 def _window_content(data: np.ndarray, at: np.ndarray, window: int) -> np.ndarray:
@@ -108,6 +102,20 @@ def _window_content(data: np.ndarray, at: np.ndarray, window: int) -> np.ndarray
     return out
 
 
+def _window_numbers(data: np.ndarray, at: np.ndarray, content: np.ndarray, window: int) -> np.ndarray:
+    """Numbers that only equal windows share, from their hashes ``content``.
+
+    Windows that differ from the first one with their hash get a number each.
+    """
+    words = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    _, first, number = np.unique(content, return_index=True, return_inverse=True)
+    model, differ = at[first[number]], np.zeros(len(at), bool)
+    for step in [*range(0, window - 8, 8), window - 8]:
+        differ |= words[at + step] != words[model + step]
+    number[differ] = len(first) + np.arange(int(differ.sum()))
+    return number
+
+
 def maximal_repeats(data: bytes, starts: np.ndarray, lengths: np.ndarray,
                     window: int) -> Iterator[tuple[int, np.ndarray]]:
     """Repeats of at least ``window`` bytes in fragments, each with all its occurrences.
@@ -181,12 +189,11 @@ def _groups(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
             yield int(values[part[0]]), part
 
 
-def _smallest(content: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each fragment: the number of its text, and the smallest document with that text."""
-    _, text = np.unique(content, return_inverse=True)
+def _smallest(text: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """For each row, the smallest document that has its text; ``text`` numbers the texts."""
     least = np.full(int(text.max(initial=-1)) + 1, _LAST_ID)
     np.minimum.at(least, text, doc)
-    return text, least[text]
+    return least[text]
 
 
 class Chunk:
@@ -250,18 +257,18 @@ def _sent_fragments(docs: pd.DataFrame, shared: dict[int, bytes], window: int,
     Fragments of common keys go out as windows, to buckets from ``buckets`` on.
     """
     chunk = Chunk(docs, window, buckets)
-    keep, many = np.zeros((2, len(chunk.start)), bool)
+    keep, many, later = np.zeros((3, len(chunk.start)), bool)
+    raw = chunk.data.tobytes()
     for bucket, part, which in chunk.keys():
         if bucket in shared:
             count = int(which.max()) + 1
             bits = np.unpackbits(np.frombuffer(shared[bucket], np.uint8), count=2 * count).astype(bool)
             keep[part], many[part] = bits[:count][which], bits[count:][which]
-    kept = np.flatnonzero(keep)
-    _, least = _smallest(_content(chunk.data, chunk.start[kept], chunk.length[kept]), chunk.doc[kept])
-    later = kept[chunk.doc[kept] > least]
-    if len(later):
+            own = part[keep[part]]
+            later[own] = chunk.doc[own] > _smallest(_text_numbers(raw, chunk.start[own], chunk.length[own]), chunk.doc[own])
+    if later.any():
         yield -1, _pack(b"", chunk.start[later], chunk.length[later])
-    kept = kept[chunk.doc[kept] == least]
+    kept = np.flatnonzero(keep & ~later)
     yield from _sent_windows(chunk, kept[many[kept]], window, buckets)
     kept = kept[~many[kept]]
     for bucket, part in _groups(chunk.bucket[kept]):
@@ -271,27 +278,42 @@ def _sent_fragments(docs: pd.DataFrame, shared: dict[int, bytes], window: int,
 
 
 def _sent_windows(chunk: Chunk, fragments: np.ndarray, window: int, buckets: int) -> Iterator[tuple[int, bytes]]:
-    """The windows of ``fragments`` by their content; equal ones are merged like fragments."""
+    """The windows of ``fragments``, dealt by their content; equal ones are merged like fragments.
+
+    Each distinct window is sent once, with all its places in the document that keeps it.
+    """
     if not len(fragments):
         return
     windows = chunk.length[fragments] - window + 1
     at, doc = _spread(chunk.start[fragments], windows), np.repeat(chunk.doc[fragments], windows)
     content = _window_content(chunk.data, at, window)
-    _, least = _smallest(content, doc)
-    later = doc > least
+    text = _window_numbers(chunk.data, at, content, window)
+    later = doc > _smallest(text, doc)
     if later.any():
         yield -1, _pack(b"", at[later], np.full(int(later.sum()), window))
-    at, doc, content = at[~later], doc[~later], content[~later]
+    at, doc, content, text = at[~later], doc[~later], content[~later], text[~later]
     for bucket, part in _groups((content % _U(buckets)).astype(np.int64)):
-        yield buckets + bucket, _pack(b"", at[part], doc[part], content[part])
+        _, first, which = np.unique(text[part], return_index=True, return_inverse=True)
+        sent = chunk.data[_spread(at[part[first]], np.full(len(first), window))].tobytes()
+        yield buckets + bucket, _pack(sent, at[part], doc[part], which)
 
 
 def _repeated_windows(chunks: list[int], payloads: list[bytes], window: int) -> Iterator[tuple[int, bytes]]:
-    """The windows of one bucket that an earlier document has too, by chunk."""
-    parts = [_unpack(p)[1:] for p in payloads]
-    chunk = np.repeat(chunks, [len(p[0]) for p in parts])
-    at, doc, content = (np.concatenate(x) for x in zip(*parts))
-    later = np.flatnonzero(doc > _smallest(content, doc)[1])
+    """The windows of one bucket that an earlier document has too, by chunk.
+
+    The suffix array gets each chunk's distinct windows as fragments of their own.
+    """
+    parts = [_unpack(p) for p in payloads]
+    texts = [len(p[0]) // window for p in parts]
+    chunk = np.repeat(chunks, [len(p[1]) for p in parts])
+    which = np.concatenate([p[3] + before for p, before in zip(parts, np.cumsum([0, *texts]))])
+    data, at, doc = (np.concatenate(x) for x in list(zip(*parts))[:3])
+    owner, late = np.zeros(sum(texts), np.int64), np.zeros(sum(texts), bool)
+    owner[which] = doc
+    for _, places in maximal_repeats(data.tobytes(), np.arange(len(owner)) * window, np.full(len(owner), window), window):
+        same = places // window
+        late[same[owner[same] > owner[same].min()]] = True
+    later = np.flatnonzero(late[which])
     for number, part in _groups(chunk[later]):
         yield number, _pack(b"", at[later[part]], np.full(len(part), window))
 
@@ -302,8 +324,8 @@ def _repeated(chunks: list[int], payloads: list[bytes], window: int) -> Iterator
     chunk = np.repeat(chunks, [len(p[1]) for p in parts])
     data, start, length, doc, key = (np.concatenate(x) for x in zip(*parts))
     at = np.cumsum(length) - length
-    text, least = _smallest(_content(data, at, length), doc)
-    later = doc > least
+    text = _text_numbers(data.tobytes(), at, length)
+    later = doc > _smallest(text, doc)
     found = [(chunk[later], start[later], length[later])]
 
     # One fragment of each text goes to the suffix array, if another text has its key.
@@ -369,7 +391,8 @@ def repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "doc_id",
        and their ranges go back to the chunks.
 
     A key with more than ``common`` fragments would fill one bucket. Its windows
-    are spread over all buckets instead, where equal ones meet.
+    are spread over further buckets instead, where equal ones meet and the same
+    suffix array judges them: ``common`` decides where work is done, not how.
 
     Null and empty texts have no bytes. Rows with a null id come last. Rows
     repeated with the same id don't remove each other. ``window`` is 16 at least.

@@ -62,12 +62,12 @@ class ToxicityModel:
         return pd.Series(self.trees.probability(rows), dtype=float)
 
 
-def toxic_terms(rows: DataFrame, most: int = 5_000) -> dict[str, float]:
+def toxic_terms(rows: DataFrame) -> dict[str, float]:
     """Terms that mark labelled documents as toxic, with their log-odds.
 
     A term counts once a document. It is taken if its log-likelihood ratio is
     so high that, among all terms seen twice, about one would reach it by
-    chance; the ``most`` surprising ones make up the lexicon.
+    chance. ``rows`` are the bounded labelled rows of a fit, and so bound the lexicon.
     """
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -93,8 +93,7 @@ def toxic_terms(rows: DataFrame, most: int = 5_000) -> dict[str, float]:
     seen = stored(rows.select("text", "label").mapInPandas(counted, "term string, toxic bigint, clean bigint")
                   .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
                   .filter("toxic + clean > 1").select("term", odds.alias("odds"), ratio.alias("ratio")), "toxic-terms")
-    found = (seen.filter((F.col("odds") > 1.5) & (F.col("ratio") >= 2 * math.log(max(seen.count(), 2))))
-             .orderBy(F.desc("ratio"), "term").limit(most))
+    found = seen.filter((F.col("odds") > 1.5) & (F.col("ratio") >= 2 * math.log(max(seen.count(), 2)))).orderBy("term")
     return {r["term"]: r["odds"] for r in found.collect()}
 
 
