@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -225,3 +226,16 @@ def test_licences_in_their_usual_forms(spark):  # made-up owners
 def test_licence_scan_of_many_short_lines(spark):
     docs = spark.createDataFrame([(1, "copyright\n" + "-\n" * 200_000)] * 2, "doc_id long, text string")
     assert [tuple(r) for r in licences.find_licences(docs).collect()] == [(1, None, [], 0)] * 2
+
+
+def test_span_selection_grows_with_the_text_only():
+    class Sure:
+        def probability(self, rows):
+            return [1.0] * len(rows)
+
+    model = pii.SpanModel(Sure(), {"secret": 0.5})
+    line = "user a.b@c.de from 10.0.0.1 token=abcdef123456\n"  # an invented log line
+    text = line * 20_000
+    start = time.process_time()
+    spans = model.select(text, pii.base_spans(text))
+    assert len(spans) == 20_000 and time.process_time() - start < 20

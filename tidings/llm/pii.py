@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+from bisect import bisect_left
 from collections import Counter
 from dataclasses import dataclass, field
 
@@ -108,6 +109,29 @@ def span_features(text: str, span: Span) -> list[float]:
         max(own, default=-1), max(other, default=-1), max(own, default=-1) > max(other, default=-1))]
 
 
+class _Taken:
+    """Stretches of a text that spans cover, in order and without overlaps."""
+
+    def __init__(self, spans: list[Span]) -> None:
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for start, end in sorted(s[1:] for s in spans):
+            if self.ends and start < self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], end)
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def is_free(self, start: int, end: int) -> bool:
+        i = bisect_left(self.starts, end)
+        return i == 0 or self.ends[i - 1] <= start
+
+    def add(self, start: int, end: int) -> None:
+        i = bisect_left(self.starts, start)
+        self.starts.insert(i, start)
+        self.ends.insert(i, end)
+
+
 @dataclass
 class SpanModel:
     """Trees that score proposed spans, and the score from which a kind is personal."""
@@ -120,9 +144,8 @@ class SpanModel:
 
         A span inside a wider one comes after it, so no part of a secret hides the rest.
         """
-        taken = [(s, e) for _, s, e in base]
-        clear = lambda s, e: all(e <= a or b <= s for a, b in taken)
-        open_ = [p for p in proposals(text) if clear(p[1], p[2])]
+        taken = _Taken(base)
+        open_ = [p for p in proposals(text) if taken.is_free(*p[1:])]
         if not open_:
             return []
         scores = self.trees.probability(np.array([span_features(text, p) for p in open_]))
@@ -134,8 +157,8 @@ class SpanModel:
             ranked.append((inside, -score, span[1], span))
         kept = []
         for *_, span in sorted(ranked):
-            if clear(span[1], span[2]):
-                taken.append(span[1:])
+            if taken.is_free(*span[1:]):
+                taken.add(*span[1:])
                 kept.append(span)
         return kept
 
