@@ -130,6 +130,25 @@ def test_stream_keeps_smallest_copy_and_drops_later_resends(spark, tiny_dir):
     assert [tuple(r) for r in ing.category_counts(spark, paths).collect()] == [("TEST", 1)]
 
 
+def test_a_smaller_copy_that_arrives_later_replaces_the_kept_one(spark, tiny_dir):
+    import datetime as dt
+
+    # Made-up lines: each text comes late and on time, in both orders of arrival.
+    first, second = (f'{{"link": "l", "headline": "Made up {i}", "category": "TEST", "date": "2022-01-0{i}"}}' for i in (5, 6))
+    on_time, late = dt.datetime(2022, 1, 6, 1), dt.datetime(2022, 2, 1)
+    batches = [[(5, late, "a", first), (2, on_time, "a", second)], [(1, on_time, "b", first), (7, late, "b", second)],
+               [(0, late, "c", second)]]
+    src = tempfile.mkdtemp(prefix="src-")
+    paths = ing.IngestPaths(tempfile.mkdtemp(prefix="ingest-"))
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, ing.WIRE_LINE).toPandas().to_parquet(
+            f"{src}/part-{i}.parquet", coerce_timestamps="us")
+        _run(spark, src, paths, tiny_dir)
+    assert sorted(r["line_id"] for r in ing.records(spark, paths).collect()) == [0, 1]
+    assert [(str(r["publish_date"]), r["count"]) for r in ing.daily_counts(spark, paths).collect()] == [("2022-01-05", 1)]
+    assert [tuple(r) for r in ing.category_counts(spark, paths).collect()] == [("TEST", 2)]
+
+
 def test_feed_in_part_files_that_keep_arriving(spark, odd_dir, feed):
     _, chunks = feed
     folder = tempfile.mkdtemp(prefix="parts-")

@@ -8,10 +8,11 @@ The stream reads raw wire lines (declared schema) and, in each micro-batch:
    streaming aggregate keyed by a SHA-256 of the line text: the state store
    remembers every line already kept, and within a batch the copy with the
    smallest ``line_id`` is kept. Lookups touch only the batch's own keys,
-   so the cost per batch does not grow with the history. (``WireIngest`` can
-   also run on raw batches: then copies inside a batch are reduced with a
-   partial aggregate and earlier batches are consulted through a seen-line
-   table.)
+   so the cost per batch does not grow with the history. A copy that comes
+   late but has a smaller ``line_id`` than the kept one replaces it, so the
+   order of arrival does not matter. (``WireIngest`` can also run on raw batches
+   in ``line_id`` order: then copies inside a batch are reduced with a partial
+   aggregate and earlier batches are consulted through a seen-line table.)
 3. drops records without a valid publish day, scores headline sentiment and
    appends the records;
 4. appends per-batch deltas of the live aggregates: category counts, on-time
@@ -74,10 +75,11 @@ def read_wire_stream(spark: SparkSession, folder: str, file_name: str = "wire_li
 def first_copies_stream(lines: DataFrame) -> DataFrame:
     """A wire-line stream without resends of JSON-object lines, for output mode ``update``.
 
-    An aggregate per line text keeps its smallest copy and the times of the first
-    and the latest batch that held one. A text is new in the batch in which both
-    are the same; Spark gives a replayed batch its first time again. Copies in
-    later batches have larger ``line_id`` (the feed is read in arrival order).
+    An aggregate per line text keeps its smallest copy with the time of that copy's
+    batch, and the times of the first and the latest batch that held any copy. A
+    line goes out if its smallest copy came in this batch; ``replaces`` tells that
+    an earlier batch put out a larger one. Spark gives a replayed batch its first
+    time again.
 
     Lines that are not a JSON object bypass the aggregate, so every copy of a bad
     line still reaches the quarantine.
@@ -86,10 +88,11 @@ def first_copies_stream(lines: DataFrame) -> DataFrame:
     firsts = (lines.where(is_object)
               .withColumn("_at", F.current_timestamp())
               .groupBy(F.unhex(F.sha2("line", 256)).alias("_key"))
-              .agg(F.min(F.struct(*WIRE_LINE.names)).alias("f"),
+              .agg(F.min(F.struct(*WIRE_LINE.names, "_at")).alias("f"),
                    F.min("_at").alias("_first"), F.max("_at").alias("_latest"))
-              .where("_first = _latest").select("f.*"))
-    return firsts.unionByName(lines.where(~is_object))
+              .where("f._at = _latest")
+              .select(*[f"f.{name}" for name in WIRE_LINE.names], F.expr("_first < _latest").alias("replaces")))
+    return firsts.unionByName(lines.where(~is_object).withColumn("replaces", F.lit(False)))
 
 
 def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
@@ -125,22 +128,22 @@ class WireIngest:
             _write_partition(wire.quarantine(batch), self.paths.table("quarantine"), batch_id)
 
             if self.deduplicated:
-                firsts = batch
+                firsts = batch.withColumn("line_key", F.sha2("line", 256))
             else:
                 firsts = (batch.withColumn("line_key", F.sha2("line", 256))
                           .groupBy("line_key")
                           .agg(F.min(F.struct("line_id", "arrived_at", "feed_file", "line")).alias("f"))
-                          .select("line_key", "f.*"))
+                          .select("line_key", "f.*", F.lit(False).alias("replaces")))
                 seen = self._seen_before(batch_id)
                 if seen is not None:
                     firsts = firsts.join(seen, "line_key", "left_anti")
                 firsts = firsts.persist()
                 _write_partition(firsts.select("line_key", "line_id"), self.paths.table("seen"), batch_id)
 
-            records = wire.parse_lines(firsts.select("line_id", "arrived_at", "feed_file", "line"))
+            records = wire.parse_lines(firsts, "line_key", "replaces")
             dated = records.where(F.col("publish_date").isNotNull())
             scores = snt.score_headlines(dated.select("headline"), self.lexicon, self.modifiers)
-            scored = snt.attach_scores(dated, scores).select(*RECORD_COLUMNS)
+            scored = snt.attach_scores(dated, scores).select(*RECORD_COLUMNS, "line_key", "replaces")
             _write_partition(scored, self.paths.table("records"), batch_id)
 
             kept = spark.read.parquet(f"{self.paths.table('records')}/batch_id={batch_id}")
@@ -150,12 +153,30 @@ class WireIngest:
         finally:
             batch.unpersist()
 
+    def _on_time(self, kept: DataFrame, batch_id: int) -> DataFrame:
+        """By how much the batch changes each category's on-time records of a day.
+
+        A replaced record no longer counts. Earlier batches are read for it only
+        if the batch replaces any, and then only for those lines.
+        """
+        counted = kept.select("category", "publish_date", "arrived_at", F.lit(1).alias("step"))
+        replaced = kept.where("replaces").select("line_key")
+        if not replaced.isEmpty():
+            old = (self.spark.read.parquet(self.paths.table("records")).where(F.col("batch_id") < batch_id)
+                   .join(replaced, "line_key", "left_semi").groupBy("line_key")
+                   .agg(F.min(F.struct("line_id", "category", "publish_date", "arrived_at")).alias("r")))
+            counted = counted.unionByName(old.select("r.category", "r.publish_date", "r.arrived_at",
+                                                     F.lit(-1).alias("step")))
+        return (counted.where(F.col("category").isNotNull())
+                .where(~wire.is_late("arrived_at", "publish_date", self.late_after_hours))
+                .groupBy("category", "publish_date").agg(F.sum("step").alias("count")))
+
     def _write_aggregates(self, kept: DataFrame, batch_id: int) -> None:
-        named = kept.where(F.col("category").isNotNull())
-        on_time = named.where(~wire.is_late("arrived_at", "publish_date", self.late_after_hours))
+        # A replacement has the text of the record before it, so only its arrival can change a count.
+        named = kept.where(F.col("category").isNotNull() & ~F.col("replaces"))
         deltas = {
             "category_counts": named.groupBy("category").agg(F.count(F.lit(1)).alias("count")),
-            "daily_counts": on_time.groupBy("category", "publish_date").agg(F.count(F.lit(1)).alias("count")),
+            "daily_counts": self._on_time(kept, batch_id),
             "sentiment_mix": named.groupBy("category", "sentiment_label").agg(F.count(F.lit(1)).alias("count")),
             "daily_totals": named.groupBy("publish_date").agg(F.count(F.lit(1)).alias("count")),
             "term_forms": trm.form_counts(named, self.stop_words),
@@ -194,10 +215,14 @@ def _read(spark: SparkSession, paths: IngestPaths, name: str, schema: str) -> Da
 
 
 def records(spark: SparkSession, paths: IngestPaths) -> DataFrame:
-    """The appended, scored records (one per kept dated record)."""
-    schema = ("line_id bigint, article_id bigint, headline string, category string, "
-              "publish_date date, arrived_at timestamp, sentiment double, sentiment_label string")
-    return _read(spark, paths, "records", schema).select(*RECORD_COLUMNS)
+    """The appended, scored records (one per kept dated record), without replaced ones."""
+    schema = ("line_id bigint, article_id bigint, headline string, category string, publish_date date, "
+              "arrived_at timestamp, sentiment double, sentiment_label string, line_key string, replaces boolean")
+    stored = _read(spark, paths, "records", schema)
+    newer = (stored.where("replaces").groupBy(F.col("line_key").alias("_key"))
+             .agg(F.min("line_id").alias("_line_id")))
+    replaced = (F.col("line_key") == F.col("_key")) & (F.col("line_id") > F.col("_line_id"))
+    return stored.join(newer, replaced, "left_anti").select(*RECORD_COLUMNS)
 
 
 def quarantined(spark: SparkSession, paths: IngestPaths) -> DataFrame:
@@ -216,7 +241,7 @@ def category_counts(spark: SparkSession, paths: IngestPaths) -> DataFrame:
 
 def daily_counts(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     return _summed(spark, paths, "daily_counts", ["category", "publish_date"],
-                   "category string, publish_date date, count bigint")
+                   "category string, publish_date date, count bigint").where("count > 0")
 
 
 def sentiment_mix(spark: SparkSession, paths: IngestPaths) -> DataFrame:
