@@ -16,8 +16,11 @@ from tidings.operators import terms as trm
 from tidings.operators import trends as trd
 from tidings.operators import versions as ver
 from tidings.operators import wire
+from tidings.plans import dashboard, history
 from tidings.sources import tables as tb
+from tidings.sources.sinks import ParquetTarget
 from tidings.streaming import current_counts as live
+from tidings.streaming import live_report
 from tidings.streaming import wire_ingest as ing
 
 
@@ -174,20 +177,22 @@ def _plain_current_counts(spark, folder):
     return sorted(Counter(c for c in current.values() if c is not None).items())
 
 
-def test_current_counts_with_late_files_and_replays(spark, odd_dir):
+def _in_late_halves(spark, folder, run):
+    """Call ``run`` on both feeds of ``folder`` as streams, for each half that arrives and again for a replayed batch.
+
+    ``run(root, feeds)`` returns rows; the last two calls must agree.
+    """
     root, src = tempfile.mkdtemp(prefix="counts-"), {}
     for name in ("wire_lines", "wire_corrections"):
         src[name] = tempfile.mkdtemp(prefix=f"{name}-")
-    feeds = lambda: [ing.read_wire_stream(spark, folder, "*.parquet", max_files_per_trigger=1) for folder in src.values()]
-    counts = lambda: _rows(live.run_current_counts(spark, root, tb.articles(spark, odd_dir), feeds()))
+    counts = lambda: run(root, [ing.read_wire_stream(spark, d, "*.parquet", max_files_per_trigger=1) for d in src.values()])
     # The later half of each feed comes first, and resends may come before the line that they repeat.
     for part in (1, 0):
-        for name, folder in src.items():
-            table = pq.read_table(tb.table_path(odd_dir, name)).sort_by("line_id")
+        for name, out in src.items():
+            table = pq.read_table(tb.table_path(folder, name)).sort_by("line_id")
             half = table.num_rows // 2
-            pq.write_table(table.slice(half * part, table.num_rows if part else half), f"{folder}/part-{1 - part}.parquet")
+            pq.write_table(table.slice(half * part, table.num_rows if part else half), f"{out}/part-{1 - part}.parquet")
         got = counts()
-    assert got == _plain_current_counts(spark, odd_dir)
     # The last batch stops before it is committed, and runs again.
     commits = f"{root}/_checkpoint/commits"
     last = max(int(n) for n in os.listdir(commits) if n.isdigit())
@@ -195,3 +200,25 @@ def test_current_counts_with_late_files_and_replays(spark, odd_dir):
         if os.path.exists(f"{commits}/{name}"):
             os.remove(f"{commits}/{name}")
     assert counts() == got
+    return got
+
+
+def test_current_counts_with_late_files_and_replays(spark, odd_dir):
+    got = _in_late_halves(spark, odd_dir, lambda root, feeds: _rows(
+        live.run_current_counts(spark, root, tb.articles(spark, odd_dir), feeds)))
+    assert got == _plain_current_counts(spark, odd_dir)
+
+
+def test_live_report_equals_a_report_over_the_last_versions(spark, odd_dir):
+    words, stop = jobs._words(spark, odd_dir), tb.stop_words(spark, odd_dir)
+    key = lambda df: sorted(map(tuple, df.collect()), key=repr)
+
+    def run(root, feeds):
+        live_report.run_live_report(spark, root, tb.articles(spark, odd_dir), feeds, *words, stop)
+        return key(live_report.read_live_report(spark, root))
+
+    current = history.last_versions(history.all_versions(tb.articles(spark, odd_dir), jobs._feeds(spark, odd_dir)))
+    dated = current.where("publish_date is not null").select("article_id", "headline", "category", "publish_date")
+    target = ParquetTarget(tempfile.mkdtemp(prefix="published-"))
+    target.publish(snt.attach_scores(dated, snt.score_headlines(dated.select("headline"), *words)), "sentiment_news")
+    assert _in_late_halves(spark, odd_dir, run) == key(dashboard.published_report(spark, target, stop))

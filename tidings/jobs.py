@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tidings.operators import approx as apx
 from tidings.operators import categories as cat
 from tidings.operators import cleaning as cln
+from tidings.operators import related as rel
 from tidings.operators import selections as sel
 from tidings.operators import sentiment as snt
 from tidings.operators import suggestions as sug
@@ -35,6 +36,7 @@ from tidings.session import fresh_work_dir
 from tidings.sources import tables as tb
 from tidings.sources.sinks import ParquetTarget
 from tidings.streaming import current_counts as live
+from tidings.streaming import live_report as report
 from tidings.streaming import wire_ingest as stream
 
 # ---------------------------------------------------------------- cleaning
@@ -422,6 +424,11 @@ def current_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     return trd.daily_counts(_current_dated(spark, folder))
 
 
+def related_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Links from each current article to the five with the most similar headlines."""
+    return rel.related_articles(_current_dated(spark, folder).select("article_id", "headline"), tb.stop_words(spark, folder))
+
+
 # ------------------------------------------------------------ publish jobs
 
 
@@ -564,7 +571,19 @@ def wire_stream_top_terms(spark: SparkSession, folder: str) -> DataFrame:
     return stream.top_terms(spark, _ingested(spark, folder))
 
 
+def _live_feeds(spark: SparkSession, folder: str) -> list[DataFrame]:
+    return [stream.read_wire_stream(spark, folder, f"{name}.parquet") for name in ("wire_lines", "wire_corrections")]
+
+
 def wire_stream_current_category_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming per-category counts over current versions: archive, wire feed and corrections."""
-    feeds = [stream.read_wire_stream(spark, folder, f"{name}.parquet") for name in ("wire_lines", "wire_corrections")]
-    return live.run_current_counts(spark, fresh_work_dir(spark, "current-counts"), tb.articles(spark, folder), feeds)
+    return live.run_current_counts(spark, fresh_work_dir(spark, "current-counts"), tb.articles(spark, folder),
+                                   _live_feeds(spark, folder))
+
+
+def live_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole dashboard over current versions, kept up to date by both feeds as streams."""
+    root = fresh_work_dir(spark, "live-report")
+    report.run_live_report(spark, root, tb.articles(spark, folder), _live_feeds(spark, folder), *_words(spark, folder),
+                           tb.stop_words(spark, folder))
+    return report.read_live_report(spark, root)

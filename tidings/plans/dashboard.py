@@ -109,16 +109,21 @@ def published_report(spark, target, stop_words: DataFrame, names: list[str] | No
     200 weighted ones); columns that a section doesn't have are null.
     """
     rows = cat.filter_categories(target.read(spark, "sentiment_news"), names)
-    daily = trd.daily_counts(rows)
-    labels = rows.groupBy("category", "sentiment_label").agg(F.count(F.lit(1)).alias("count"))
-    sections = {
-        "category": cat.rank_categories(cat.category_counts(rows), None),
+    counts = rows.groupBy("category", "publish_date", "sentiment_label").agg(F.count(F.lit(1)).alias("count"))
+    return report_from_counts(counts, trm.top_terms(rows, stop_words), grain)
+
+
+def report_from_counts(counts: DataFrame, terms: DataFrame, grain: str = "daily") -> DataFrame:
+    """The report in one table, from articles per ``category, publish_date, sentiment_label`` and weighted terms."""
+    added = lambda *groups: counts.groupBy(*groups).agg(F.sum("count").alias("count"))
+    daily = added("category", "publish_date")
+    return _long({
+        "category": cat.rank_categories(added("category"), None),
         "trend": trd.trend(daily, grain),
-        "sentiment": labels,
+        "sentiment": added("category", "sentiment_label"),
         "day": trd.busiest_days(trd.daily_totals(daily), 10),
-        "term": trm.top_terms(rows, stop_words),
-    }
-    return _long(sections)
+        "term": terms,
+    })
 
 
 def _long(sections: dict[str, DataFrame], *keys: str) -> DataFrame:
