@@ -214,21 +214,28 @@ def practice_texts(count: int = 3_000, seed: int = 11) -> list[tuple[str, list[S
     return texts
 
 
-def fit_span_model(spark: SparkSession, precision: float = 0.95, examples: int = 3_000) -> SpanModel:
-    """Fit the trees to proposals in ``practice_texts`` and set each kind's threshold.
-
-    From its threshold on, at least ``precision`` of a kind's practice proposals
-    are personal data; it lies halfway to the best score below. A kind that
-    can't reach the precision is unused.
-    """
+def _judged_proposals(texts: list[tuple[str, list[Span]]]) -> list[tuple[list[float], float, int]]:
+    """The features of every proposal in ``texts``, whether it is personal data, and its text's number."""
     rows = []
-    for i, (text, spans) in enumerate(practice_texts(examples)):
+    for i, (text, spans) in enumerate(texts):
         for p in proposals(text):
             covered = max((min(p[2], e) - max(p[1], s) for _, s, e in spans), default=0)
             close = any(covered >= 0.8 * max(p[2] - p[1], e - s) for _, s, e in spans)
-            rows.append((span_features(text, p), float(close), i % 4 == 3))
-    trees = fit_trees(spark.createDataFrame(rows, "features array<double>, label double, calibrate boolean"))
-    x, y = np.array([r[0] for r in rows]), np.array([r[1] for r in rows])
+            rows.append((span_features(text, p), float(close), i))
+    return rows
+
+
+def fit_span_model(spark: SparkSession, precision: float = 0.95, examples: int = 3_000) -> SpanModel:
+    """Fit the trees to proposals in ``practice_texts`` and set each kind's threshold.
+
+    Thresholds come from other texts than the trees and their calibration. From its threshold on, at
+    least ``precision`` of a kind's proposals there are personal data; it lies halfway to the
+    best score below. A kind that can't reach the precision is unused.
+    """
+    learned = [(x, y, i % 4 == 3) for x, y, i in _judged_proposals(practice_texts(examples))]
+    trees = fit_trees(spark.createDataFrame(learned, "features array<double>, label double, calibrate boolean"))
+    held_back = _judged_proposals(practice_texts(examples, seed=12))
+    x, y = np.array([r[0] for r in held_back]), np.array([r[1] for r in held_back])
     scores, thresholds = trees.probability(x), {}
     for k, kind in enumerate(MODEL_KINDS):
         own, right = scores[x[:, 0] == k], y[x[:, 0] == k]
