@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
+import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
-from plain_models import word_cloud
+from plain_models import llr, word_cloud
 from tidings import jobs
 from tidings.operators import categories as cat
+from tidings.operators import selection_terms, terms
 from tidings.operators import selections as sel
 from tidings.sources import tables as tb
 
@@ -112,3 +116,39 @@ def test_small_charts_of_each_request(spark, odd_dir):
 
     full = {tuple(r) for r in jobs.request_top_terms(spark, odd_dir).collect() if r["rank"] <= 30}
     assert {tuple(r) for r in jobs.request_preview_terms(spark, odd_dir).collect()} == full
+
+
+def _random_selections(spark):
+    """Made-up counts of 12 categories with many rare pairs, and all selections of two and three of them."""
+    random.seed(5)
+    words = [f"word{chr(97 + i)}{'s' * (i % 3 == 0)}" for i in range(26)]
+    heads = [(f"C{random.randrange(12)}", " ".join(random.choices(words, range(26, 0, -1), k=6))) for _ in range(1500)]
+    heads += [("C3", "New York")] * 30 + [("C4", "new yorks")] * 9
+    forms = terms.form_counts(spark.createDataFrame(heads, "category string, headline string"),
+                              spark.createDataFrame([("the",)], "word string"), ["category"])
+    chosen = [s for k in (2, 3) for s in itertools.combinations(range(12), k)]
+    return forms, spark.createDataFrame([(i, f"C{c}") for i, s in enumerate(chosen) for c in s], "selection int, category string")
+
+
+def test_terms_of_many_selections_without_a_table_of_all_their_pairs(spark, monkeypatch):
+    forms, members = _random_selections(spark)
+    stats = terms.TermStats(members.join(forms, "category").select("selection", "kind", "form", "count"), ["selection"], 12.0)
+    want = {tuple(r) for r in stats.finished(stats.top_terms(20)).collect()}
+    stored, rows = selection_terms.stored, []
+    monkeypatch.setattr(selection_terms, "stored", lambda df, label: rows.append(stored(df, label)) or rows[-1])
+    got = selection_terms.top_terms(members, forms, 20, 12.0).select("selection", "rank", "term", "count", "weight")
+    assert {tuple(r) for r in got.collect()} == want and any(" " in r[2] for r in want)
+    pairs = members.join(forms.where("kind = 'p'"), "category").count()
+    assert max(df.count() for df in rows) < pairs / 4
+
+
+def test_bounds_keep_every_pair_that_scores():
+    random.seed(6)
+    for _ in range(20_000):
+        n = random.choice([20, 300, 100_000])
+        c1, c2 = (random.randint(1, random.choice([5, n // 2, n - 1])) for _ in "ab")
+        both = random.randint(max(1, c1 + c2 - n), max(1, c1 + c2 - n, min(c1, c2)))
+        if both <= min(c1, c2) and llr(both, c1, c2, n) > 30:
+            assert selection_terms.may_score(*(np.array([float(x)]) for x in (both, c1, c2, n)), 30)[0], (both, c1, c2, n)
+            pair, word = selection_terms.least_counts(np.array([n]), np.array([max(c1, c2)]), 30)
+            assert both >= pair[0] or min(c1, c2) >= word[0], (both, c1, c2, n)
