@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -152,3 +153,16 @@ def test_bounds_keep_every_pair_that_scores():
             assert selection_terms.may_score(*(np.array([float(x)]) for x in (both, c1, c2, n)), 30)[0], (both, c1, c2, n)
             pair, word = selection_terms.least_counts(np.array([n]), np.array([max(c1, c2)]), 30)
             assert both >= pair[0] or min(c1, c2) >= word[0], (both, c1, c2, n)
+
+
+def test_day_counts_are_dealt_out_by_day(spark):
+    daily = spark.createDataFrame([(c, dt.date(2020, 1, d), d * (c == "A") + 1) for c in "AB" for d in range(1, 29)],
+                                  "category string, publish_date date, count bigint")
+    selected = spark.createDataFrame([(1, "A"), (1, "B"), (2, "B")], "request_id bigint, category string")
+    busiest = sel.request_busiest_days(selected, daily, 2)
+    assert {(r["request_id"], r["rank"], r["publish_date"].day, r["count"]) for r in busiest.collect()} == {
+        (1, 1, 28, 30), (1, 2, 27, 29), (2, 1, 1, 1), (2, 2, 2, 1)}
+    plan = busiest._jdf.queryExecution().executedPlan().toString()
+    # One shuffle by day alone, which the sums by selection and day reuse.
+    assert re.search(r"hashpartitioning\(publish_date#\d+, ", plan)
+    assert not re.search(r"hashpartitioning\(selection#\d+, publish_date#\d+, ", plan)
