@@ -143,6 +143,16 @@ def test_terms_of_many_selections_without_a_table_of_all_their_pairs(spark, monk
     assert max(df.count() for df in rows) < pairs / 4
 
 
+def test_few_terms_with_equal_counts_go_by_spelling(spark):
+    # Every word occurs once, so spelling alone decides which three of them are shown.
+    forms = terms.form_counts(spark.createDataFrame([("A", "pear Fig"), ("B", "apple plums"), ("B", "Kiwi")], "category string, headline string"),
+                              spark.createDataFrame([("the",)], "word string"), ["category"])
+    members = spark.createDataFrame([(1, "A"), (1, "B"), (2, "A"), (3, "none")], "selection int, category string")
+    got = selection_terms.top_terms(members, forms, 3)
+    assert sorted((r["selection"], r["rank"], r["term"], r["weight"]) for r in got.collect()) == [
+        (1, 1, "Fig", 1.0), (1, 2, "Kiwi", 1.0), (1, 3, "apple", 1.0), (2, 1, "Fig", 1.0), (2, 2, "pear", 1.0)]
+
+
 def test_bounds_keep_every_pair_that_scores():
     random.seed(6)
     for _ in range(20_000):
