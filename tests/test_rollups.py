@@ -105,3 +105,10 @@ def test_request_reports_equal_single_reports(spark, odd_dir, tmp_path):
         want = dashboard.published_report(spark, target, tb.stop_words(spark, odd_dir), r["categories"], r["grain"])
         assert sorted(got.get(r["request_id"], []), key=repr) == _rows(want)
     assert set(got) == {r["request_id"] for r in requests if r["categories"] is None or known & set(r["categories"])}
+
+
+def test_request_reports_make_no_table_of_each_selections_pairs(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(terms, "TermStats", None)  # it holds all words and pairs of each group
+    reports = jobs.request_reports(spark, tiny_dir)
+    assert _rows(reports.where("section = 'term'").drop("section", "category", "publish_date", "sentiment_label")) == _rows(
+        jobs.request_top_terms(spark, tiny_dir))
