@@ -6,6 +6,7 @@ import datetime as dt
 import itertools
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -143,6 +144,27 @@ def test_terms_of_many_selections_without_a_table_of_all_their_pairs(spark, monk
     assert max(df.count() for df in rows) < pairs / 4
 
 
+def test_counts_are_added_only_where_their_category_is_chosen(monkeypatch):
+    rng = np.random.default_rng(7)
+    counts, chosen = rng.integers(0, 3, (40, 9)) * rng.integers(0, 9, (40, 9)), rng.integers(0, 2, (9, 25))
+    counts[:, 4] += 1  # every row has a category
+    row, place = np.nonzero(counts)
+    monkeypatch.setattr(selection_terms, "SUMS_AT_ONCE", 50)
+    got = selection_terms.added(np.bincount(row), place, counts[row, place], chosen)
+    assert (got == counts @ chosen).all()
+    monkeypatch.undo()
+
+    # 20 words in 20,000 categories each, of which a selection has one: a table of all would have 100 million counts.
+    chosen = np.zeros((20_000, 256), "int8")
+    chosen[np.arange(256) * 7, np.arange(256)] = 1
+    places = np.tile(np.arange(20_000), 20)
+    tracemalloc.start()
+    got = selection_terms.added(np.full(20, 20_000), places, places + 1, chosen)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (got == np.arange(256) * 7 + 1).all() and peak < 50e6
+
+
 def test_few_terms_with_equal_counts_go_by_spelling(spark):
     # Every word occurs once, so spelling alone decides which three of them are shown.
     forms = terms.form_counts(spark.createDataFrame([("A", "pear Fig"), ("B", "apple plums"), ("B", "Kiwi")], "category string, headline string"),
