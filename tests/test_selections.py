@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from plain_models import llr, word_cloud
 from tidings import jobs
@@ -187,6 +188,24 @@ def test_bounds_keep_every_pair_that_scores():
             assert both >= pair[0] or min(c1, c2) >= word[0], (both, c1, c2, n)
 
 
+def test_series_that_many_requests_want_are_dealt_out(spark):
+    daily = spark.createDataFrame([("A", dt.date(2020, 1, 1) + dt.timedelta(d), d + 1) for d in range(400)],
+                                  "category string, publish_date date, count bigint")
+    requests = spark.createDataFrame([(i, "daily") for i in range(50)] + [(50, "yearly"), (51, "hourly")], "request_id bigint, grain string")
+    selected = spark.createDataFrame([(i, "A") for i in range(52)], "request_id bigint, category string")
+    trend = sel.request_trend(requests, selected, daily)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if both sides were large
+    try:
+        rows = trend.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert Counter((r["request_id"], r["publish_date"], r["count"]) for r in rows if r["request_id"] < 50) == Counter(
+        (i, dt.date(2020, 1, 1) + dt.timedelta(d), d + 1) for i in range(50) for d in range(400))
+    assert sorted((r["request_id"], r["publish_date"].year, r["count"]) for r in rows if r["request_id"] >= 50) == [
+        (50, 2020, 366 * 367 // 2), (50, 2021, sum(range(367, 401)))]
+    assert max(Counter(r["task"] for r in rows).values()) < 0.7 * len(rows)
+
+
 def test_day_counts_are_dealt_out_by_day(spark):
     daily = spark.createDataFrame([(c, dt.date(2020, 1, d), d * (c == "A") + 1) for c in "AB" for d in range(1, 29)],
                                   "category string, publish_date date, count bigint")
